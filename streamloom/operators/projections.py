@@ -80,6 +80,6 @@ def wrapping_multiply(c: Column | str, k: int) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     # Exact product as a decimal, reduced modulo 2^64 into the signed range.
     exact = col.cast("decimal(38,0)") * F.lit(k).cast("decimal(38,0)")
-    two64 = F.lit(1 << 64).cast("decimal(38,0)")
+    two64 = F.lit(str(1 << 64)).cast("decimal(38,0)")
     r = F.pmod(exact, two64)
-    return F.when(r >= F.lit(1 << 63).cast("decimal(38,0)"), r - two64).otherwise(r).cast("long")
+    return F.when(r >= F.lit(str(1 << 63)).cast("decimal(38,0)"), r - two64).otherwise(r).cast("long")
