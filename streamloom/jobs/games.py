@@ -226,8 +226,8 @@ def game_durations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 GAME_DURATIONS_SQL = """
 WITH s AS (
-  SELECT game_id, min(epoch_us(ts)) AS st, arg_min(game_type, (epoch_us(ts), event_id)) AS game_type,
-         arg_min(map_id, (epoch_us(ts), event_id)) AS map_id
+  SELECT game_id, min(epoch_us(ts)) AS st, arg_min_null(game_type, (epoch_us(ts), event_id)) AS game_type,
+         arg_min_null(map_id, (epoch_us(ts), event_id)) AS map_id
   FROM server_events WHERE event_type = 'GameStarted' AND game_id IS NOT NULL GROUP BY game_id),
 f AS (SELECT game_id, min(epoch_us(ts)) AS ft FROM server_events
       WHERE event_type = 'GameFinished' AND game_id IS NOT NULL GROUP BY game_id)
@@ -250,7 +250,7 @@ g AS (
   SELECT DISTINCT event_id, game_id, ts, unnest(player_ids) AS p FROM server_events
   WHERE event_type = 'GameStarted' AND player_ids IS NOT NULL),
 c AS (
-  SELECT r.event_id AS rid, arg_min(g.game_id, (epoch_us(g.ts), g.event_id)) AS game_id,
+  SELECT r.event_id AS rid, arg_min_null(g.game_id, (epoch_us(g.ts), g.event_id)) AS game_id,
          min(epoch_us(g.ts)) AS st
   FROM r JOIN g ON g.p = r.player_id AND epoch_us(g.ts) >= epoch_us(r.ts)
                  AND epoch_us(g.ts) <= epoch_us(r.ts) + 600000000
