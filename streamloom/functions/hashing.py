@@ -14,17 +14,16 @@ _MOD = 1 << 32
 
 
 def java_string_hash(s: Column | str) -> Column:
-    """Java ``String.hashCode`` of ``s`` as an int (null stays null)."""
+    """Java ``String.hashCode`` of ``s`` as an int (null stays null).
+
+    The UTF-16 code units are cut out of the hex text once per row, and every
+    intermediate is used once, so the expression stays linear in the length.
+    """
     c = F.col(s) if isinstance(s, str) else s
-    hx = F.hex(F.encode(c, "UTF-16BE"))
-    units = F.length(hx) / 4
-    folded = F.aggregate(
-        F.sequence(F.lit(0), (units - 1).cast("int")),
-        F.lit(0).cast("long"),
-        lambda acc, i: (acc * 31 + F.conv(F.substring(hx, i * 4 + 1, F.lit(4)), 16, 10).cast("long")) % _MOD)
-    unsigned = F.when(F.length(hx) == 0, F.lit(0).cast("long")).otherwise(folded)
-    signed = F.when(unsigned >= (1 << 31), unsigned - _MOD).otherwise(unsigned)
-    return F.when(c.isNull(), F.lit(None)).otherwise(signed.cast("int"))
+    units = F.regexp_extract_all(F.hex(F.encode(c, "UTF-16BE")), F.lit("([0-9A-F]{4})"), 1)
+    unsigned = F.aggregate(units, F.lit(0).cast("long"),
+                           lambda acc, u: (acc * 31 + F.conv(u, 16, 10).cast("long")) % _MOD)
+    return (((unsigned + (1 << 31)) % _MOD) - (1 << 31)).cast("int")
 
 
 def hash_partition(s: Column | str, n: int, null_partition: int = 0) -> Column:

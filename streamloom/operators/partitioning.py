@@ -19,9 +19,20 @@ def place_by(df: DataFrame, n: int, partition: Column) -> DataFrame:
     return df.repartitionById(n, partition)
 
 
-def place_by_key_hash(df: DataFrame, key: str, n: int) -> DataFrame:
-    """Partition by the Java string hash of ``key`` modulo ``n`` (null key to partition 0)."""
-    return place_by(df, n, hash_partition(key, n))
+def place_by_key_hash(df: DataFrame, key: str, n: int, broadcast_limit: int = 1_000_000) -> DataFrame:
+    """Partition by the Java string hash of ``key`` modulo ``n`` (null key to partition 0).
+
+    The hash is computed once per distinct key rather than once per row, and
+    the small key-to-partition table is joined back; it is broadcast when the
+    number of distinct keys is within ``broadcast_limit``, otherwise joined
+    with a shuffle.
+    """
+    keys = df.where(F.col(key).isNotNull()).select(key).distinct()
+    codes = keys.select(key, hash_partition(key, n).alias("__partition"))
+    if keys.count() <= broadcast_limit:
+        codes = F.broadcast(codes)
+    tagged = df.join(codes, on=key, how="left").select(*df.columns, "__partition")
+    return place_by(tagged, n, F.coalesce(F.col("__partition"), F.lit(0))).drop("__partition")
 
 
 def place_all_in_last(df: DataFrame, n: int) -> DataFrame:

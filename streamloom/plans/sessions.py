@@ -60,6 +60,9 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
         sid = flagged.withColumn(
             "__sid", F.sum("__new").over(by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     else:
+        # The pieces table is small and feeds several scans: write it once to
+        # the shared checkpoint folder so the input is not read again per scan.
+        pieces = pieces.checkpoint()
         prior = running(pieces, ["__first", "__sb"],
                         [Running("__prior_last", F.col("__last"), how="max", include_current=False)],
                         **prefix_kw)

@@ -60,30 +60,41 @@ def window_counts(events: DataFrame, ts: str, size: str, delay: str,
 # ---------------------------------------------------------------- keyed state
 
 def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep: Sequence[str],
-                         name: str = "running_count") -> DataFrame:
+                         name: str = "running_count", buckets: int = 256) -> DataFrame:
     """Per-key running count kept in state across micro-batches; one output row per input row.
 
-    Rows of a key are gathered and sorted by ``order`` inside each micro-batch
-    before counting, so within a batch the count follows ``order`` and across
-    batches it follows arrival.  The state is one count per key.
+    Keys are grouped into ``buckets`` state groups by a hash of the key; each
+    group's state maps its keys to their counts so far.  Inside a micro-batch
+    a group's rows are sorted by ``(key, order)`` and counted with vectorised
+    pandas operations, so the Python work is per group of keys, not per key,
+    and each group holds at most one micro-batch of rows.  Across batches the
+    count follows the order of arrival.
     """
     fields = {f.name: f for f in events.schema.fields}
     out_schema = T.StructType([fields[c] for c in keep] + [T.StructField(name, T.LongType())])
-    state_schema = T.StructType([T.StructField("count", T.LongType())])
+    state_schema = T.StructType([T.StructField("keys", T.ArrayType(fields[key].dataType)),
+                                 T.StructField("counts", T.ArrayType(T.LongType()))])
     order = list(order)
     keep = list(keep)
 
-    def count_rows(key_value, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = state.get[0] if state.exists else 0
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        counts = seen + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
+    def count_rows(bucket, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(chunks)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values([key] + order, kind="stable")
+        known = dict(zip(*state.get)) if state.exists else {}
+        local = pdf.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
+        base = pdf[key].map(known).fillna(0).to_numpy(dtype=np.int64)
+        counts = base + local
+        last = pd.Series(counts, index=pdf[key].to_numpy()).groupby(level=0).max()
+        known.update({k: int(v) for k, v in last.items()})
+        state.update((list(known.keys()), list(known.values())))
         out = pdf[keep].copy()
         out[name] = counts
         yield out
 
     return (events.where(F.col(key).isNotNull())
-            .groupBy(key)
+            .withColumn("__state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            .groupBy("__state_bucket")
             .applyInPandasWithState(count_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
