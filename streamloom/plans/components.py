@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamloom.config import ensure_checkpoint_dir
+
 #: Upper bound on rounds; convergence is logarithmic, so this is never reached in practice.
 MAX_ROUNDS = 64
 
@@ -44,6 +46,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``edges`` has columns ``src``, ``dst`` (undirected, no self loops needed);
     nodes without edges form components of their own.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()

@@ -24,6 +24,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamloom.config import ensure_checkpoint_dir
 from streamloom.plans.prefix import Running, running
 
 
@@ -62,6 +63,7 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
     else:
         # The pieces table is small and feeds several scans: write it once to
         # the shared checkpoint folder so the input is not read again per scan.
+        ensure_checkpoint_dir(pieces.sparkSession)
         pieces = pieces.checkpoint()
         prior = running(pieces, ["__first", "__sb"],
                         [Running("__prior_last", F.col("__last"), how="max", include_current=False)],

@@ -213,3 +213,13 @@ def busiest_window_counts(events: DataFrame, size: str, slide: str, count: str =
     """Complete-mode per-window counts (no row is ever dropped as late)."""
     c = events.groupBy(F.window("ts", size, slide).alias("w")).agg(F.count(F.lit(1)).alias(count))
     return c.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), count)
+
+
+def stamp_ingest_time(events: DataFrame, name: str = "ingest_ts") -> DataFrame:
+    """Processing time: the micro-batch's current time, one value per batch (results vary by run)."""
+    return events.withColumn(name, F.current_timestamp())
+
+
+def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The state rows a stateful streaming query saved in its checkpoint, for inspection."""
+    return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)

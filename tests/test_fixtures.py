@@ -272,3 +272,10 @@ def test_running_helper_exclusive_max(spark):
     out = running(df, ["i"], [Running("m", F.col("v"), how="max", include_current=False)], rows_per_bucket=2)
     assert [r.m for r in out.orderBy("i").collect()] == [None, 5, 5, 9, 9, 9]
 
+
+
+def test_inline_sources(spark):
+    from streamloom.sources.inline import from_rows, sequence
+
+    assert [r.n for r in sequence(spark, 1, 5).collect()] == [1, 2, 3, 4, 5]
+    assert from_rows(spark, [(1, "a")], "k long, v string").collect()[0].v == "a"
