@@ -50,13 +50,28 @@ def to_table(df: DataFrame, out: str, mode: str = "append") -> DataStreamWriter:
 # ---------------------------------------------------------------- windows
 
 def window_counts(events: DataFrame, ts: str, size: str, delay: str,
-                  counts: dict[str, F.Column | None]) -> DataFrame:
-    """Append-mode tumbling-window counts: each window is emitted once, when the watermark passes it."""
+                  counts: dict[str, F.Column | None], slide: str | None = None) -> DataFrame:
+    """Append-mode tumbling (or sliding) window counts, each window emitted once when the watermark passes it."""
     aggs = [(F.count(F.lit(1)) if p is None else count_where(p)).alias(n) for n, p in counts.items()]
-    out = events.withWatermark(ts, delay).groupBy(F.window(ts, size).alias("w")).agg(*aggs)
+    w = F.window(ts, size, slide) if slide else F.window(ts, size)
+    out = events.withWatermark(ts, delay).groupBy(w.alias("w")).agg(*aggs)
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.keys())
 
 
+def session_counts(events: DataFrame, key: str, ts: str, gap: str, delay: str,
+                   counts: dict[str, F.Column | None]) -> DataFrame:
+    """Append-mode keyed session windows: a session is emitted once the watermark passes its end.
+
+    Rows of a key more than ``gap`` apart start a new session; a late row that
+    bridges two open sessions merges them in state.
+    """
+    aggs = [(F.count(F.lit(1)) if p is None else count_where(p)).alias(n) for n, p in counts.items()]
+    out = (events.withWatermark(ts, delay).where(F.col(key).isNotNull())
+           .groupBy(key, F.session_window(ts, gap).alias("s")).agg(*aggs))
+    return out.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+                      *counts.keys())
+
+
 # ---------------------------------------------------------------- keyed state
 
 def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep: Sequence[str],
@@ -111,6 +126,20 @@ def interval_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: s
     return lw.join(rw, cond, "inner")
 
 
+def window_join_stream(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
+                       size: str, delay: str) -> DataFrame:
+    """Stream-stream inner join of rows with equal ``key`` in the same tumbling window.
+
+    Both sides are watermarked, so the join state of a window is dropped once
+    both watermarks pass its end.
+    """
+    lw = (left.withWatermark(left_ts, delay).withColumn("window_start", F.window(left_ts, size).start)
+          .withColumn("window_end", F.window(left_ts, size).end).alias("l"))
+    rw = right.withWatermark(right_ts, delay).withColumn("window_start", F.window(right_ts, size).start).alias("r")
+    cond = ((F.col(f"l.{key}") == F.col(f"r.{key}")) & (F.col("l.window_start") == F.col("r.window_start")))
+    return lw.join(rw, cond, "inner")
+
+
 # ---------------------------------------------------------------- foreachBatch handlers
 
 def _batch_folder(out: str, batch_id: int) -> str:
