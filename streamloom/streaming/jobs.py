@@ -75,42 +75,99 @@ def session_counts(events: DataFrame, key: str, ts: str, gap: str, delay: str,
 # ---------------------------------------------------------------- keyed state
 
 def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep: Sequence[str],
-                         name: str = "running_count", buckets: int = 256) -> DataFrame:
-    """Per-key running count kept in state across micro-batches; one output row per input row.
-
-    Keys are grouped into ``buckets`` state groups by a hash of the key; each
-    group's state maps its keys to their counts so far.  Inside a micro-batch
-    a group's rows are sorted by ``(key, order)`` and counted with vectorised
-    pandas operations, so the Python work is per group of keys, not per key,
-    and each group holds at most one micro-batch of rows.  Across batches the
-    count follows the order of arrival.
+                         name: str = "running_count", buckets: int = 256, value: str | None = None) -> DataFrame:
+    """Per-key running count (or running sum of ``value``) kept in state across micro-batches.
+
+    One output row per input row.  Keys are grouped into ``buckets`` state
+    groups by a hash of the key; each group's state maps its keys to their
+    totals so far.  Inside a micro-batch a group's rows are sorted by
+    ``(key, order)`` and folded with vectorised pandas operations, so the
+    Python work is per group of keys, not per key, and each group holds at
+    most one micro-batch of rows.  Across batches the fold follows the order of
+    arrival.
     """
     fields = {f.name: f for f in events.schema.fields}
     out_schema = T.StructType([fields[c] for c in keep] + [T.StructField(name, T.LongType())])
     state_schema = T.StructType([T.StructField("keys", T.ArrayType(fields[key].dataType)),
-                                 T.StructField("counts", T.ArrayType(T.LongType()))])
+                                 T.StructField("totals", T.ArrayType(T.LongType()))])
     order = list(order)
     keep = list(keep)
 
-    def count_rows(bucket, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def fold_rows(bucket, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         frames = list(chunks)
         pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         pdf = pdf.sort_values([key] + order, kind="stable")
         known = dict(zip(*state.get)) if state.exists else {}
-        local = pdf.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
+        if value is None:
+            local = pdf.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
+        else:
+            local = pdf.groupby(key, sort=False)[value].cumsum().to_numpy(dtype=np.int64)
         base = pdf[key].map(known).fillna(0).to_numpy(dtype=np.int64)
-        counts = base + local
-        last = pd.Series(counts, index=pdf[key].to_numpy()).groupby(level=0).max()
+        totals = base + local
+        last = pd.Series(totals, index=pdf[key].to_numpy()).groupby(level=0, sort=False).last()
         known.update({k: int(v) for k, v in last.items()})
         state.update((list(known.keys()), list(known.values())))
         out = pdf[keep].copy()
-        out[name] = counts
+        out[name] = totals
         yield out
 
     return (events.where(F.col(key).isNotNull())
             .withColumn("__state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
             .groupBy("__state_bucket")
-            .applyInPandasWithState(count_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(fold_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+
+
+def count_trigger_stream(events: DataFrame, ts: str, size: str, n: int, order: Sequence[str], delay: str,
+                         purge: bool = False, value: str | None = None) -> DataFrame:
+    """Count triggers over tumbling windows of ``ts`` as a stateful streaming job.
+
+    Without ``purge`` the k-th firing reports ``events = k*n`` and the id of
+    the ``k*n``-th row; with ``purge`` each firing reports its own ``n`` rows
+    (first and last id, sum of ``value``) and empties the window.  State is one
+    small row per open window; it is dropped by an event-time timeout once the
+    watermark passes the window's end, so an incomplete group never fires.
+    """
+    order = list(order)
+    out_fields = [T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+                  T.StructField("firing", T.LongType()), T.StructField("events", T.LongType())]
+    if purge:
+        out_fields += [T.StructField("first_event_id", T.LongType()), T.StructField("last_event_id", T.LongType()),
+                       T.StructField("quantity_sum", T.LongType())]
+    else:
+        out_fields += [T.StructField("last_event_id", T.LongType())]
+    out_schema = T.StructType(out_fields)
+    state_schema = T.StructType([T.StructField("seen", T.LongType()), T.StructField("group_first", T.LongType()),
+                                 T.StructField("group_sum", T.LongType())])
+
+    def fire(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start, end = key
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = list(chunks)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(order, kind="stable")
+        seen, g_first, g_sum = state.get if state.exists else (0, None, 0)
+        rows = []
+        ids = pdf["event_id"].to_numpy(dtype=np.int64)
+        vals = pdf[value].fillna(0).to_numpy(dtype=np.int64) if value else np.zeros(len(pdf), dtype=np.int64)
+        for eid, v in zip(ids, vals):
+            seen += 1
+            if (seen - 1) % n == 0:
+                g_first, g_sum = int(eid), 0
+            g_sum += int(v)
+            if seen % n == 0:
+                k = seen // n
+                rows.append((start, end, k, n, g_first, int(eid), g_sum) if purge else (start, end, k, seen, int(eid)))
+        state.update((seen, g_first, g_sum))
+        state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000))
+        if rows:
+            yield pd.DataFrame(rows, columns=out_schema.names)
+
+    w = F.window(ts, size)
+    keyed = events.withWatermark(ts, delay).withColumn("window_start", w.start).withColumn("window_end", w.end)
+    return keyed.groupBy("window_start", "window_end").applyInPandasWithState(
+        fire, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ---------------------------------------------------------------- joins
