@@ -206,8 +206,8 @@ def route_user_side_output(spark: SparkSession, base_dir: str, side_user: str =
     routed = X.route(carts, F.col("user_id") == F.lit(side_user))
     out = work_dir(spark, "route_user_side_output")
     routed.write.mode("overwrite").partitionBy("route").parquet(out)
-    back = spark.read.schema(routed.schema).option("basePath", out).parquet(f"{out}/route=side", f"{out}/route=main")
-    return back.select("route", "event_id", "event_type", "ts", "user_id", "sku", "quantity")
+    back = spark.read.parquet(out)
+    return back.select(F.col("route").cast("string"), "event_id", "event_type", "ts", "user_id", "sku", "quantity")
 
 
 ROUTE_USER_SIDE_OUTPUT_SQL = """

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamloom.functions.time import duration_micros
 
@@ -72,30 +73,41 @@ def as_of_rule_join(events: DataFrame, rules: DataFrame, event_ts: str = "ts",
                     bucket: str = "1 hour", broadcast_limit: int = 2_000_000) -> DataFrame:
     """Attach to each event the rule in force at its time (left join, null before the first).
 
-    Rule intervals are exploded into the time buckets they cover (the last,
-    open-ended one up to the latest event) and joined on the bucket, then the
-    exact interval is checked.  The exploded table has about one row per
-    bucket of the event time range plus one per rule; it is broadcast when
-    that count is within ``broadcast_limit``, otherwise both sides shuffle.
+    The rules become validity intervals.  The last, open-ended rule is applied
+    with a plain comparison against its start (its values are constants), so
+    the events are never scanned to find their extent.  Every other interval
+    is exploded into the time buckets it covers and joined on the bucket, and
+    the exact interval is checked.  The exploded table has about one row per
+    bucket of the rules' own time span plus one per rule; it is broadcast
+    when that count is within ``broadcast_limit``, otherwise both sides shuffle.
     """
     bucket_us = duration_micros(bucket)
     intervals = rule_intervals(rules, rule_ts, rule_id)
-    ebucket = F.floor(F.unix_micros(F.col(event_ts)) / bucket_us).cast("long")
-    hi_b = events.agg(F.max(ebucket).alias("hi")).first()["hi"]
-    if hi_b is None:
-        return events.select("*", *[F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in rules.schema.fields if f.name not in events.columns])
+    rule_cols = [c for c in rules.columns if c not in events.columns]
+    # The open-ended rule's values come back as plain numbers and text; times as
+    # epoch microseconds, so no time zone is involved on the way back.
+    def plain(c: str):
+        return F.unix_micros(c).alias(c) if isinstance(intervals.schema[c].dataType, T.TimestampType) else F.col(c)
+
+    last = intervals.where(F.col("valid_to").isNull()).select(
+        F.unix_micros("valid_from").alias("__from_us"), *[plain(c) for c in rule_cols]).first()
+    if last is None:
+        return events.select("*", *[F.lit(None).cast(rules.schema[c].dataType).alias(c) for c in rule_cols])
+
+    def constant(c: str):
+        dtype = rules.schema[c].dataType
+        return F.timestamp_micros(F.lit(last[c])) if isinstance(dtype, T.TimestampType) else F.lit(last[c]).cast(dtype)
+
     start_b = F.floor(F.unix_micros(F.col("valid_from")) / bucket_us).cast("long")
-    end_b = F.when(F.col("valid_to").isNull(), F.greatest(start_b, F.lit(hi_b))).otherwise(
-        F.floor((F.unix_micros(F.col("valid_to")) - 1) / bucket_us).cast("long"))
-    exploded = intervals.withColumn("__b", F.explode(F.sequence(start_b, F.greatest(start_b, end_b))))
-    size = exploded.count()
-    if size <= broadcast_limit:
-        exploded = F.broadcast(exploded)
-    staged = events.withColumn("__b", ebucket)
-    cond = ((staged["__b"] == exploded["__b"])
-            & (staged[event_ts] >= exploded["valid_from"])
-            & (exploded["valid_to"].isNull() | (staged[event_ts] < exploded["valid_to"])))
-    joined = staged.join(exploded, on=cond, how="left")
-    return joined.select(*[staged[c] for c in events.columns],
-                         *[exploded[c] for c in rules.columns if c not in events.columns])
+    end_b = F.floor((F.unix_micros(F.col("valid_to")) - 1) / bucket_us).cast("long")
+    bounded = (intervals.where(F.col("valid_to").isNotNull())
+               .withColumn("__b", F.explode(F.sequence(start_b, F.greatest(start_b, end_b)))))
+    if bounded.count() <= broadcast_limit:
+        bounded = F.broadcast(bounded)
+    staged = events.withColumn("__b", F.floor(F.unix_micros(F.col(event_ts)) / bucket_us).cast("long"))
+    cond = ((staged["__b"] == bounded["__b"])
+            & (staged[event_ts] >= bounded["valid_from"]) & (staged[event_ts] < bounded["valid_to"]))
+    joined = staged.join(bounded, on=cond, how="left")
+    in_last = F.unix_micros(staged[event_ts]) >= F.lit(last["__from_us"])
+    return joined.select(*[staged[c] for c in events.columns], *[
+        F.when(in_last, constant(c)).otherwise(bounded[c]).alias(c) for c in rule_cols])

@@ -93,16 +93,18 @@ def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
 
 def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            max_buckets: int = MAX_BUCKETS) -> DataFrame:
+            max_buckets: int = MAX_BUCKETS, layout: tuple[int, int] | None = None) -> DataFrame:
     """Add one column per :class:`Running` holding its value at every row.
 
     ``order`` must be a total order within each key up to exact copies; its
     first column (timestamp, date or integer) decides the buckets.  ``keys``
-    must not be null: callers drop null keys first.
+    must not be null: callers drop null keys first.  ``layout`` is an
+    ``(origin, width)`` pair from :func:`bucket_width` to reuse instead of
+    measuring the input again.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     lead = _numeric(df, order_cols[0])
-    origin, width = bucket_width(df, lead, rows_per_bucket, max_buckets)
+    origin, width = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
     staged = df.withColumn(_BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
 
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
@@ -115,7 +117,7 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
         *[_AGG[a.how](a.expr).alias(f"__tot_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, *[
-        _AGG["sum" if a.how == "sum" else a.how](f"__tot_{a.name}").over(before).alias(f"__off_{a.name}")
+        _AGG[a.how](f"__tot_{a.name}").over(before).alias(f"__off_{a.name}")
         for a in aggs])
     if not keys:
         # At most ``max_buckets`` rows of a few longs: a bounded broadcast.

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamloom.config import ensure_checkpoint_dir
-from streamloom.plans.prefix import Running, running
+from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, Running, bucket_width, running
 
 
 def _micros(duration: str) -> Column:
@@ -65,15 +65,17 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
         # the shared checkpoint folder so the input is not read again per scan.
         ensure_checkpoint_dir(pieces.sparkSession)
         pieces = pieces.checkpoint()
+        rows_per_bucket = prefix_kw.pop("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET)
+        layout = bucket_width(pieces, F.unix_micros("__first"), rows_per_bucket)
         prior = running(pieces, ["__first", "__sb"],
                         [Running("__prior_last", F.col("__last"), how="max", include_current=False)],
-                        **prefix_kw)
+                        layout=layout, **prefix_kw)
         flagged = prior.withColumn(
             "__new",
             F.when(F.col("__prior_last").isNull()
                    | ((F.unix_micros(F.col("__first")) - F.unix_micros(F.col("__prior_last"))) > gap_us), 1)
             .otherwise(0).cast("long"))
-        sid = running(flagged, ["__first", "__sb"], [Running("__sid", F.col("__new"))], **prefix_kw)
+        sid = running(flagged, ["__first", "__sb"], [Running("__sid", F.col("__new"))], layout=layout, **prefix_kw)
 
     merged = sid.groupBy(*keys, "__sid").agg(
         F.min("__first").alias("session_start"),
