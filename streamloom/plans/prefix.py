@@ -7,7 +7,8 @@ sends the whole input to a single task.  With one user holding a tenth of
 all rows, or with a global order, that task becomes the job.
 
 :func:`running` splits the ordered sequence into buckets by the leading
-ordering column, then
+ordering column (for keyed scans, only the keys that hold more rows than a
+bucket; the others stay whole), then
 
 1. computes each aggregate inside every ``(key, bucket)`` with a window frame
    (one task per bucket, so a hot key is spread over many tasks);
@@ -34,7 +35,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_BUCKET = "__prefix_bucket"
+BUCKET = "__prefix_bucket"
+_BUCKET = BUCKET
+#: Column marking the rows of hot keys after :func:`bucket_hot_keys`.
+HOT = "__hot_key"
 
 #: Default target of rows per bucket; a bucket is one task of the in-bucket scan.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
@@ -91,6 +95,36 @@ def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
     return lo, width
 
 
+#: Largest number of rows of a broadcast side table (hot keys, offsets) of a keyed scan.
+BROADCAST_ROWS = 1_000_000
+
+
+def bucket_hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, rows_per_bucket: int,
+                     max_buckets: int) -> tuple[DataFrame, bool]:
+    """Add the bucket column: 0 for ordinary keys, time slices of ``rows_per_bucket`` rows for hot keys.
+
+    A key is hot when it holds more than ``rows_per_bucket`` rows; each hot key
+    gets its own origin and width.  There are at most ``n / rows_per_bucket``
+    hot keys, so the hot-key table is broadcast when that bound is within
+    ``BROADCAST_ROWS``.  Returns the staged frame and whether side tables of
+    this size may be broadcast.
+    """
+    n = df.count()
+    small = n // max(1, rows_per_bucket) <= BROADCAST_ROWS
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(lead).alias("__lo"),
+                                  F.max(lead).alias("__hi"))
+    slices = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
+    hot = stats.where(F.col("__n") > rows_per_bucket).select(
+        *keys, "__lo", F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / slices)).cast("long")
+        .alias("__w"))
+    if small:
+        hot = F.broadcast(hot)
+    staged = df.join(hot, on=list(keys), how="left")
+    bucket = F.coalesce(F.floor((lead - F.col("__lo")) / F.col("__w")).cast("long"), F.lit(0).cast("long"))
+    staged = staged.withColumn(_BUCKET, bucket).withColumn(HOT, F.col("__lo").isNotNull())
+    return staged.drop("__lo", "__w"), small
+
+
 def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
             max_buckets: int = MAX_BUCKETS, layout: tuple[int, int] | None = None) -> DataFrame:
@@ -98,14 +132,22 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
 
     ``order`` must be a total order within each key up to exact copies; its
     first column (timestamp, date or integer) decides the buckets.  ``keys``
-    must not be null: callers drop null keys first.  ``layout`` is an
-    ``(origin, width)`` pair from :func:`bucket_width` to reuse instead of
-    measuring the input again.
+    must not be null: callers drop null keys first.
+
+    Without keys the whole sequence is cut into buckets of about
+    ``rows_per_bucket`` rows; ``layout`` is an ``(origin, width)`` pair from
+    :func:`bucket_width` to reuse instead of measuring the input again.  With
+    keys only hot keys are cut, each by its own slices, so the table of
+    per-bucket offsets stays as small as the number of hot slices.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     lead = _numeric(df, order_cols[0])
-    origin, width = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
-    staged = df.withColumn(_BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
+    if keys:
+        staged, small = bucket_hot_keys(df, keys, lead, rows_per_bucket, max_buckets)
+    else:
+        origin, width = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
+        staged = df.withColumn(_BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
+        small = True
 
     in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
     for a in aggs:
@@ -117,10 +159,17 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
         *[_AGG[a.how](a.expr).alias(f"__tot_{a.name}") for a in aggs])
     before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _BUCKET, *[
-        _AGG[a.how](f"__tot_{a.name}").over(before).alias(f"__off_{a.name}")
-        for a in aggs])
-    if not keys:
-        # At most ``max_buckets`` rows of a few longs: a bounded broadcast.
+        _AGG[a.how](f"__tot_{a.name}").over(before).alias(f"__off_{a.name}") for a in aggs])
+    if keys:
+        # Only later slices of hot keys carry an offset; a missing offset means "nothing before".
+        any_offset = None
+        for a in aggs:
+            c = F.col(f"__off_{a.name}").isNotNull()
+            any_offset = c if any_offset is None else (any_offset | c)
+        offsets = offsets.where(any_offset)
+    if small:
+        # Without keys: at most ``max_buckets`` rows.  With keys: at most one row
+        # per hot slice, bounded by ``n / rows_per_bucket``.
         offsets = F.broadcast(offsets)
     joined = staged.join(offsets, on=[*keys, _BUCKET], how="left")
     out = joined.select(*df.columns, *[
