@@ -80,54 +80,69 @@ def _numeric(df: DataFrame, col: Column) -> Column:
 
 
 def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
-                 max_buckets: int = MAX_BUCKETS) -> tuple[int, int]:
-    """Return ``(origin, width)`` of the buckets of the numeric ``lead`` column.
+                 max_buckets: int = MAX_BUCKETS) -> tuple[int, int, bool]:
+    """Return ``(origin, width, single)`` of the buckets of the numeric ``lead`` column.
 
-    Runs one aggregate (min, max, count) that reads only the leading column.
+    ``single`` is true when the whole input fits one bucket.  Runs one
+    aggregate (min, max, count) that reads only the leading column.
     """
     row = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
-        return 0, 1
+        return 0, 1, True
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width
+    return lo, width, buckets == 1
 
 
 #: Largest number of rows of a broadcast side table (hot keys, offsets) of a keyed scan.
 BROADCAST_ROWS = 1_000_000
 
 
-def bucket_hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, rows_per_bucket: int,
-                     max_buckets: int) -> tuple[DataFrame, bool]:
-    """Add the bucket column: 0 for ordinary keys, time slices of ``rows_per_bucket`` rows for hot keys.
+def hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, rows_per_bucket: int,
+             max_buckets: int = MAX_BUCKETS) -> DataFrame | None:
+    """The keys holding more than ``rows_per_bucket`` rows, each with its own slice origin and width.
 
-    A key is hot when it holds more than ``rows_per_bucket`` rows; each hot key
-    gets its own origin and width.  There are at most ``n / rows_per_bucket``
-    hot keys, so the hot-key table is broadcast when that bound is within
-    ``BROADCAST_ROWS``.  Returns the staged frame and whether side tables of
-    this size may be broadcast.
+    Returns ``None`` when no key is that large (the common case: every key
+    then fits one task).  Otherwise the table has one row per hot key, at most
+    ``n / rows_per_bucket`` rows; it is marked for broadcast when its counted
+    size is within ``BROADCAST_ROWS``.  One aggregate job measures the keys.
     """
-    n = df.count()
-    small = n // max(1, rows_per_bucket) <= BROADCAST_ROWS
     stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(lead).alias("__lo"),
                                   F.max(lead).alias("__hi"))
+    hot_count = stats.agg(F.count_if(F.col("__n") > rows_per_bucket).alias("h")).first()["h"]
+    if not hot_count:
+        return None
     slices = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
     hot = stats.where(F.col("__n") > rows_per_bucket).select(
         *keys, "__lo", F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / slices)).cast("long")
         .alias("__w"))
-    if small:
-        hot = F.broadcast(hot)
+    return F.broadcast(hot) if hot_count <= BROADCAST_ROWS else hot
+
+
+def bucket_hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, hot: DataFrame) -> DataFrame:
+    """Add the bucket column (0 for ordinary keys, a time slice for hot keys) and the ``HOT`` flag."""
     staged = df.join(hot, on=list(keys), how="left")
     bucket = F.coalesce(F.floor((lead - F.col("__lo")) / F.col("__w")).cast("long"), F.lit(0).cast("long"))
-    staged = staged.withColumn(_BUCKET, bucket).withColumn(HOT, F.col("__lo").isNotNull())
-    return staged.drop("__lo", "__w"), small
+    staged = staged.withColumn(BUCKET, bucket).withColumn(HOT, F.col("__lo").isNotNull())
+    return staged.drop("__lo", "__w")
+
+
+def _within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], aggs: Sequence[Running]) -> DataFrame:
+    """Running values with one window per key (or one for everything), for inputs that fit a task."""
+    w = Window.partitionBy(*keys).orderBy(*order_cols) if keys else Window.orderBy(*order_cols)
+    out = df
+    for a in aggs:
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if a.include_current else -1)
+        value = _AGG[a.how](a.expr).over(frame)
+        out = out.withColumn(a.name, F.coalesce(value, F.lit(0)) if a.how == "sum" else value)
+    return out
 
 
 def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            max_buckets: int = MAX_BUCKETS, layout: tuple[int, int] | None = None) -> DataFrame:
+            max_buckets: int = MAX_BUCKETS, layout: tuple[int, int, bool] | None = None) -> DataFrame:
     """Add one column per :class:`Running` holding its value at every row.
 
     ``order`` must be a total order within each key up to exact copies; its
@@ -135,30 +150,36 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
     must not be null: callers drop null keys first.
 
     Without keys the whole sequence is cut into buckets of about
-    ``rows_per_bucket`` rows; ``layout`` is an ``(origin, width)`` pair from
-    :func:`bucket_width` to reuse instead of measuring the input again.  With
-    keys only hot keys are cut, each by its own slices, so the table of
-    per-bucket offsets stays as small as the number of hot slices.
+    ``rows_per_bucket`` rows; ``layout`` is the result of :func:`bucket_width`
+    to reuse instead of measuring the input again.  With keys only hot keys
+    are cut, each by its own slices, so the table of per-bucket offsets stays
+    as small as the number of hot slices.  An input that needs no cutting
+    (no hot key, or a global sequence of at most one bucket) gets plain
+    window frames and no offsets at all.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     lead = _numeric(df, order_cols[0])
     if keys:
-        staged, small = bucket_hot_keys(df, keys, lead, rows_per_bucket, max_buckets)
+        hot = hot_keys(df, keys, lead, rows_per_bucket, max_buckets)
+        if hot is None:
+            return _within(df, keys, order_cols, aggs)
+        staged = bucket_hot_keys(df, keys, lead, hot).drop(HOT)
     else:
-        origin, width = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
-        staged = df.withColumn(_BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
-        small = True
+        origin, width, single = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
+        if single:
+            return _within(df, keys, order_cols, aggs)
+        staged = df.withColumn(BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
 
-    in_bucket = Window.partitionBy(*keys, _BUCKET).orderBy(*order_cols)
+    in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     for a in aggs:
         frame = in_bucket.rowsBetween(Window.unboundedPreceding,
                                       Window.currentRow if a.include_current else -1)
         staged = staged.withColumn(f"__loc_{a.name}", _AGG[a.how](a.expr).over(frame))
 
-    totals = staged.groupBy(*keys, _BUCKET).agg(
+    totals = staged.groupBy(*keys, BUCKET).agg(
         *[_AGG[a.how](a.expr).alias(f"__tot_{a.name}") for a in aggs])
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, _BUCKET, *[
+    before = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, BUCKET, *[
         _AGG[a.how](f"__tot_{a.name}").over(before).alias(f"__off_{a.name}") for a in aggs])
     if keys:
         # Only later slices of hot keys carry an offset; a missing offset means "nothing before".
@@ -167,11 +188,10 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
             c = F.col(f"__off_{a.name}").isNotNull()
             any_offset = c if any_offset is None else (any_offset | c)
         offsets = offsets.where(any_offset)
-    if small:
-        # Without keys: at most ``max_buckets`` rows.  With keys: at most one row
-        # per hot slice, bounded by ``n / rows_per_bucket``.
-        offsets = F.broadcast(offsets)
-    joined = staged.join(offsets, on=[*keys, _BUCKET], how="left")
+    # Without keys: at most ``max_buckets`` rows.  With keys: at most one row per
+    # hot slice, and hot slices are bounded by the number of buckets.
+    offsets = F.broadcast(offsets)
+    joined = staged.join(offsets, on=[*keys, BUCKET], how="left")
     out = joined.select(*df.columns, *[
         _combine(a.how, F.col(f"__off_{a.name}"), F.col(f"__loc_{a.name}")).alias(a.name)
         for a in aggs])
