@@ -279,3 +279,53 @@ def test_inline_sources(spark):
 
     assert [r.n for r in sequence(spark, 1, 5).collect()] == [1, 2, 3, 4, 5]
     assert from_rows(spark, [(1, "a")], "k long, v string").collect()[0].v == "a"
+
+
+class _MarkerResource:
+    """Writes a marker file on setup and on teardown (a stand-in for a held connection)."""
+
+    folder = None
+
+    def __init__(self):
+        import uuid
+
+        self.name = uuid.uuid4().hex
+
+    def setup(self):
+        open(f"{self.folder}/open-{self.name}", "w").close()
+
+    def teardown(self):
+        open(f"{self.folder}/close-{self.name}", "w").close()
+
+
+def test_lifecycle_once_per_task(spark, tmp_path):
+    import os
+
+    from streamloom.operators.udfs import map_with_lifecycle, tenfold_frame
+
+    class Marker(_MarkerResource):
+        folder = str(tmp_path)
+
+    df = spark.range(0, 1000, numPartitions=4).select(F.col("id").alias("n"))
+    out = map_with_lifecycle(df, tenfold_frame, "n long, tenfold long", Marker)
+    assert sorted(r.tenfold for r in out.collect()) == [10 * i for i in range(1000)]
+    names = os.listdir(tmp_path)
+    assert sum(n.startswith("open-") for n in names) == 4 == sum(n.startswith("close-") for n in names)
+
+
+def test_lifecycle_teardown_on_failure(spark, tmp_path):
+    import os
+
+    from streamloom.operators.udfs import map_with_lifecycle
+
+    class Marker(_MarkerResource):
+        folder = str(tmp_path)
+
+    def fail(batch):
+        raise RuntimeError("made-up failure for the test")
+
+    df = spark.range(0, 10, numPartitions=1).select(F.col("id").alias("n"))
+    with pytest.raises(Exception):
+        map_with_lifecycle(df, fail, "n long", Marker).collect()
+    names = os.listdir(tmp_path)
+    assert sum(n.startswith("open-") for n in names) == sum(n.startswith("close-") for n in names) >= 1
