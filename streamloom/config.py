@@ -70,3 +70,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open the folder."""
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def materialize(df, folder: str):
+    """Write ``df`` once as Parquet into ``folder`` (a path this run owns) and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the input a single
+    time; the table lives in the shared folder, so it survives lost executors.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -5,7 +5,8 @@ each round is a grouped minimum plus a join, and the number of rounds grows
 with the logarithm of the component size rather than with its diameter.  The
 loop on the driver only decides whether to run another round; the edges
 never leave the cluster.  Each round's edges are checkpointed into the
-shared checkpoint folder so the lineage stays short.
+shared checkpoint folder (written once as a table and read back) so the
+lineage stays short.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamloom.config import ensure_checkpoint_dir
+from streamloom.config import materialize, work_dir
 
 #: Upper bound on rounds; convergence is logarithmic, so this is never reached in practice.
 MAX_ROUNDS = 64
@@ -46,13 +47,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``edges`` has columns ``src``, ``dst`` (undirected, no self loops needed);
     nodes without edges form components of their own.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    work = work_dir(edges.sparkSession, "connected_components")
+    current = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work}/round-0")
+    for i in range(1, max_rounds + 1):
+        current = materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
+        # After a small-star step every edge points from a larger id to a smaller
+        # one.  When no id is both a source and a target, each component is a
+        # star around its smallest id: the labels are final.
+        chained = current.select(F.col("dst").alias("src")).join(current.select("src"), "src", "left_semi")
+        if chained.limit(1).count() == 0:
             break
     label = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
     return (nodes.join(label, nodes["id"] == label["u"], "left")

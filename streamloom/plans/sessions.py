@@ -24,7 +24,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamloom.config import ensure_checkpoint_dir
+from streamloom.config import materialize, work_dir
 from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, Running, bucket_width, running
 
 
@@ -63,8 +63,7 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
     else:
         # The pieces table is small and feeds several scans: write it once to
         # the shared checkpoint folder so the input is not read again per scan.
-        ensure_checkpoint_dir(pieces.sparkSession)
-        pieces = pieces.checkpoint()
+        pieces = materialize(pieces, f"{work_dir(pieces.sparkSession, 'sessions')}/pieces")
         rows_per_bucket = prefix_kw.pop("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET)
         layout = bucket_width(pieces, F.unix_micros("__first"), rows_per_bucket)
         prior = running(pieces, ["__first", "__sb"],
