@@ -9,12 +9,10 @@ same input twice leaves the same contents.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamloom.config import local_path
+from streamloom.sinks.fs import exists, list_names
 
 
 def latest_per_key(df: DataFrame, key: str, order: Column | str) -> DataFrame:
@@ -26,11 +24,8 @@ def latest_per_key(df: DataFrame, key: str, order: Column | str) -> DataFrame:
 
 
 def _versions(folder: str) -> list[str]:
-    path = local_path(folder)
-    if not os.path.isdir(path):
-        return []
-    return sorted(d for d in os.listdir(path) if d.startswith("v") and
-                  os.path.exists(os.path.join(path, d, "_SUCCESS")))
+    """Completed versions (their write committed a ``_SUCCESS`` marker), oldest first."""
+    return [d for d in list_names(folder) if d.startswith("v") and exists(f"{folder}/{d}/_SUCCESS")]
 
 
 def upsert(spark: SparkSession, rows: DataFrame, key: str, *, folder: str | None = None,

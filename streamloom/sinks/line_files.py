@@ -22,13 +22,9 @@ FORMAT = "linefile"
 
 
 def _fs(path: str):
-    from pyarrow import fs
+    from streamloom.sinks.fs import filesystem
 
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return fs.LocalFileSystem(), path
+    return filesystem(path)
 
 
 @dataclass

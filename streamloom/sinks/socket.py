@@ -43,10 +43,11 @@ class FileConnection:
     """A connection that delivers to a file per partition (an endpoint that needs no network)."""
 
     def __init__(self, folder: str, partition: int, attempt: int):
-        import os
+        from streamloom.sinks.fs import filesystem
 
-        os.makedirs(folder, exist_ok=True)
-        self.f = open(os.path.join(folder, f"partition-{partition:05d}-{attempt}.txt"), "wb")
+        fs, base = filesystem(folder)
+        fs.create_dir(base, recursive=True)
+        self.f = fs.open_output_stream(f"{base}/partition-{partition:05d}-{attempt}.txt")
 
     def send(self, data: bytes) -> None:
         self.f.write(data)
