@@ -117,6 +117,51 @@ def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep
             .applyInPandasWithState(fold_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
+def bounded_history_stream(events: DataFrame, key: str, order: Sequence[str], payload: Sequence[str],
+                           limit: int = 10, name: str = "history", buckets: int = 256) -> DataFrame:
+    """Running list per key, cleared once it holds more than ``limit`` rows, kept in state across batches.
+
+    Each row appends itself and emits the list read at that point (sizes run
+    1 to ``limit + 1``, then restart).  State is grouped into ``buckets`` hash
+    buckets; a bucket's state holds, per key, its open list of at most
+    ``limit`` entries, so state stays bounded per key.
+    """
+    fields = {f.name: f for f in events.schema.fields}
+    item_type = T.StructType([fields[c] for c in payload])
+    out_schema = T.StructType([fields["event_id"], fields[key], fields[order[0]],
+                               T.StructField(name, T.ArrayType(item_type)),
+                               T.StructField(f"{name}_size", T.LongType())])
+    state_schema = T.StructType([T.StructField("keys", T.ArrayType(fields[key].dataType)),
+                                 T.StructField("lists", T.ArrayType(T.ArrayType(item_type)))])
+    order = list(order)
+    payload = list(payload)
+    integral = {c: isinstance(fields[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
+                for c in payload}
+
+    def fold(bucket, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(chunks)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values([key] + order, kind="stable")
+        open_lists = ({k: [tuple(e) for e in v] for k, v in zip(*state.get)} if state.exists else {})
+        # Plain Python values: pandas turns a nullable integer column into floats with NaN.
+        items = list(zip(*[[None if pd.isna(v) else (int(v) if integral[c] else v) for v in pdf[c].tolist()]
+                           for c in payload]))
+        rows = []
+        for rec, item in zip(pdf.itertuples(index=False), items):
+            k = getattr(rec, key)
+            current = open_lists.get(k, [])
+            current = current + [item]
+            rows.append((rec.event_id, k, getattr(rec, order[0]), current, len(current)))
+            open_lists[k] = [] if len(current) > limit else current
+        state.update((list(open_lists.keys()), list(open_lists.values())))
+        yield pd.DataFrame(rows, columns=out_schema.names)
+
+    return (events.where(F.col(key).isNotNull())
+            .withColumn("__state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            .groupBy("__state_bucket")
+            .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+
+
 def count_trigger_stream(events: DataFrame, ts: str, size: str, n: int, order: Sequence[str], delay: str,
                          purge: bool = False, value: str | None = None) -> DataFrame:
     """Count triggers over tumbling windows of ``ts`` as a stateful streaming job.
