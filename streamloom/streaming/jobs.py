@@ -50,12 +50,14 @@ def to_table(df: DataFrame, out: str, mode: str = "append") -> DataStreamWriter:
 # ---------------------------------------------------------------- windows
 
 def window_counts(events: DataFrame, ts: str, size: str, delay: str,
-                  counts: dict[str, F.Column | None], slide: str | None = None) -> DataFrame:
-    """Append-mode tumbling (or sliding) window counts, each window emitted once when the watermark passes it."""
+                  counts: dict[str, F.Column | None], slide: str | None = None,
+                  keys: Sequence[str] = ()) -> DataFrame:
+    """Append-mode tumbling (or sliding) window counts per ``keys``, each emitted once when the watermark passes it."""
     aggs = [(F.count(F.lit(1)) if p is None else count_where(p)).alias(n) for n, p in counts.items()]
     w = F.window(ts, size, slide) if slide else F.window(ts, size)
-    out = events.withWatermark(ts, delay).groupBy(w.alias("w")).agg(*aggs)
-    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *counts.keys())
+    out = events.withWatermark(ts, delay).groupBy(*keys, w.alias("w")).agg(*aggs)
+    return out.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      *counts.keys())
 
 
 def session_counts(events: DataFrame, key: str, ts: str, gap: str, delay: str,
