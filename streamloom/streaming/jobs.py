@@ -119,6 +119,46 @@ def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep
             .applyInPandasWithState(fold_rows, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
+def type_counts_stream(events: DataFrame, key: str, order: Sequence[str], type_col: str = "event_type",
+                       name: str = "type_counts", buckets: int = 256) -> DataFrame:
+    """Per key, a running map from type to count, kept in state across micro-batches.
+
+    One output row per input row with the counts of every type seen so far
+    for its key (types not seen yet are absent).  State is grouped into
+    ``buckets`` hash buckets; a bucket's state holds each key's type counts.
+    """
+    fields = {f.name: f for f in events.schema.fields}
+    out_schema = T.StructType([fields["event_id"], fields[key], fields[order[0]],
+                               T.StructField(name, T.MapType(T.StringType(), T.LongType()))])
+    state_schema = T.StructType([T.StructField("keys", T.ArrayType(fields[key].dataType)),
+                                 T.StructField("types", T.ArrayType(T.ArrayType(T.StringType()))),
+                                 T.StructField("counts", T.ArrayType(T.ArrayType(T.LongType())))])
+    order = list(order)
+
+    def fold(bucket, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(chunks)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values([key] + order, kind="stable")
+        seen = {}
+        if state.exists:
+            for k, ts_, cs in zip(*state.get):
+                seen[k] = dict(zip(ts_, (int(c) for c in cs)))
+        rows = []
+        for eid, k, t0, typ in zip(pdf["event_id"].tolist(), pdf[key].tolist(), pdf[order[0]].tolist(),
+                                    pdf[type_col].tolist()):
+            counts = seen.setdefault(k, {})
+            counts[typ] = counts.get(typ, 0) + 1
+            rows.append((eid, k, t0, dict(counts)))
+        keys = list(seen)
+        state.update((keys, [list(seen[k]) for k in keys], [list(seen[k].values()) for k in keys]))
+        yield pd.DataFrame(rows, columns=out_schema.names)
+
+    return (events.where(F.col(key).isNotNull())
+            .withColumn("__state_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+            .groupBy("__state_bucket")
+            .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+
+
 def bounded_history_stream(events: DataFrame, key: str, order: Sequence[str], payload: Sequence[str],
                            limit: int = 10, name: str = "history", buckets: int = 256) -> DataFrame:
     """Running list per key, cleared once it holds more than ``limit`` rows, kept in state across batches.
