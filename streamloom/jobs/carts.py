@@ -541,3 +541,72 @@ WITH p AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY d ORDER BY units DESC, sku ASC) AS rk FROM p)
 SELECT DATE '1970-01-01' + d AS day, rk::INTEGER AS rank, sku, units, adds FROM r WHERE rk <= 10
 """
+
+
+# ---------------------------------------------------------------- conversion
+
+#: Sales channels that may prefix a sku ("web_<uuid>"); product views carry the bare product code.
+SOURCE_PREFIXES = ("web_", "app_", "kiosk_")
+
+
+def product_code(sku: str):
+    """The product code of a sku: the sku without its sales-channel prefix."""
+    pattern = "^(" + "|".join(p.rstrip("_") for p in SOURCE_PREFIXES) + ")_"
+    return F.regexp_replace(F.col(sku), pattern, "")
+
+
+def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Per user shopping session, how many product views were followed by an add of that product.
+
+    Sessions are those of ``user_activity_sessions`` (carts and views together,
+    30-minute gap).  A view converts when the same product (sku without its
+    channel prefix) is added to the cart later in the same session.  Rows are
+    labelled with their session by two keyed running scans (previous time,
+    then running count of session starts), so no per-user window gathers a
+    hot user on one task.
+    """
+    from streamloom.functions.time import duration_micros
+
+    carts = _carts(spark, base_dir).select("event_id", "ts", "user_id", "event_type",
+                                           product_code("sku").alias("product"))
+    views = _views(spark, base_dir).select("event_id", "ts", "user_id", "event_type",
+                                           F.col("product_id").alias("product"))
+    act = X.tagged_union({"cart": carts, "view": views}).where(F.col("user_id").isNotNull())
+    order = ["ts", "event_id"]
+    prior = running(act, order, [Running("__prev", F.col("ts"), how="max", include_current=False)],
+                    keys=["user_id"])
+    starts = F.when(F.col("__prev").isNull()
+                    | ((F.unix_micros("ts") - F.unix_micros("__prev")) > duration_micros(gap)), 1).otherwise(0)
+    labelled = running(prior.withColumn("__start", starts.cast("long")), order,
+                       [Running("__sid", F.col("__start"))], keys=["user_id"])
+    is_add = F.col("event_type") == F.lit(S.CART_ADD)
+    is_view = F.col("source") == "view"
+    per_product = Window.partitionBy("user_id", "__sid", "product")
+    last_add = F.max(F.when(is_add, F.col("ts"))).over(per_product)
+    marked = labelled.withColumn("__converted", is_view & F.col("product").isNotNull() & (F.col("ts") < last_add))
+    out = marked.groupBy("user_id", "__sid").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("__last"),
+        F.count_if(is_view).cast("long").alias("views"), F.count_if(is_add).cast("long").alias("adds"),
+        F.count_if(F.coalesce(F.col("__converted"), F.lit(False))).cast("long").alias("converted_views"))
+    return out.select("user_id", "session_start", (F.col("__last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+                      "views", "adds", "converted_views")
+
+
+CART_SESSION_CONVERSION_SQL = """
+WITH a AS (
+  SELECT user_id, ts, event_id, event_type, regexp_replace(sku, '^(web|app|kiosk)_', '') AS product, 0 AS v
+  FROM cart_events WHERE user_id IS NOT NULL
+  UNION ALL SELECT user_id, ts, event_id, event_type, product_id, 1 FROM catalog_events WHERE user_id IS NOT NULL),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS prev FROM a),
+f AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o),
+g AS (SELECT *, max(CASE WHEN event_type = 'AddToShoppingCartEvent' THEN ts END)
+        OVER (PARTITION BY user_id, sid, product) AS last_add FROM f)
+SELECT user_id, make_timestamp(min(epoch_us(ts))) AS session_start,
+       make_timestamp(max(epoch_us(ts)) + 1800000000) AS session_end,
+       count(*) FILTER (WHERE v = 1) AS views,
+       count(*) FILTER (WHERE event_type = 'AddToShoppingCartEvent') AS adds,
+       count(*) FILTER (WHERE v = 1 AND product IS NOT NULL AND ts < last_add) AS converted_views
+FROM g GROUP BY user_id, sid
+"""

@@ -36,3 +36,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
+
+
+def test_cart_session_conversion(spark, sf):
+    assert_same(J.cart_session_conversion(spark, sf), sf, J.CART_SESSION_CONVERSION_SQL)
+
+
+def test_conversion_sessions_match_activity_sessions(spark, sf):
+    from tests.conftest import rows_of
+
+    conv = J.cart_session_conversion(spark, sf).drop("converted_views")
+    sessions = J.user_activity_sessions(spark, sf).drop("removes")
+    assert rows_of(conv) == rows_of(sessions)
