@@ -555,7 +555,8 @@ def product_code(sku: str):
     return F.regexp_replace(F.col(sku), pattern, "")
 
 
-def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
+                            **prefix_kw) -> DataFrame:
     """Per user shopping session, how many product views were followed by an add of that product.
 
     Sessions are those of ``user_activity_sessions`` (carts and views together,
@@ -574,11 +575,11 @@ def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 m
     act = X.tagged_union({"cart": carts, "view": views}).where(F.col("user_id").isNotNull())
     order = ["ts", "event_id"]
     prior = running(act, order, [Running("__prev", F.col("ts"), how="max", include_current=False)],
-                    keys=["user_id"])
+                    keys=["user_id"], **prefix_kw)
     starts = F.when(F.col("__prev").isNull()
                     | ((F.unix_micros("ts") - F.unix_micros("__prev")) > duration_micros(gap)), 1).otherwise(0)
     labelled = running(prior.withColumn("__start", starts.cast("long")), order,
-                       [Running("__sid", F.col("__start"))], keys=["user_id"])
+                       [Running("__sid", F.col("__start"))], keys=["user_id"], **prefix_kw)
     is_add = F.col("event_type") == F.lit(S.CART_ADD)
     is_view = F.col("source") == "view"
     per_product = Window.partitionBy("user_id", "__sid", "product")

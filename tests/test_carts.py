@@ -38,8 +38,10 @@ def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
 
 
-def test_cart_session_conversion(spark, sf):
-    assert_same(J.cart_session_conversion(spark, sf), sf, J.CART_SESSION_CONVERSION_SQL)
+@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 150])
+def test_cart_session_conversion(spark, sf, rows_per_bucket):
+    out = J.cart_session_conversion(spark, sf, rows_per_bucket=rows_per_bucket)
+    assert_same(out, sf, J.CART_SESSION_CONVERSION_SQL)
 
 
 def test_conversion_sessions_match_activity_sessions(spark, sf):
