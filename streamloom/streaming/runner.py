@@ -26,3 +26,12 @@ def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> Strea
 def batches_run(query: StreamingQuery) -> int:
     """Number of micro-batches with input in the query's recent progress."""
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+
+
+def start(writer: DataStreamWriter, every: str = "5 seconds") -> StreamingQuery:
+    """Start ``writer`` as a long-running query with a micro-batch every ``every``.
+
+    Progress and state are committed to the checkpoint at every micro-batch,
+    so a restart with the same checkpoint resumes from the last one.
+    """
+    return writer.trigger(processingTime=every).start()

@@ -22,3 +22,18 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
+
+
+def test_expand_text_writes_three_files(spark, sf):
+    import glob
+
+    from streamloom.config import work_dir
+    from streamloom.operators import projections as X
+    from streamloom.sinks.text import write_lines
+    from streamloom.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    out = work_dir(spark, "expand_text_files")
+    expanded = X.pair_expand(read_table(spark, sf, "number_feed").select("n"), "n", "value")
+    write_lines(expanded, F.col("value").cast("string"), out, 3)
+    assert len(glob.glob(f"{out.replace('file:', '')}/part-*")) == 3
