@@ -79,6 +79,16 @@ def _numeric(df: DataFrame, col: Column) -> Column:
     return col.cast("long")
 
 
+def layout_for(lo: int | None, hi: int | None, n: int, rows_per_bucket: int,
+               max_buckets: int = MAX_BUCKETS) -> tuple[int, int, bool]:
+    """``(origin, width, single)`` of buckets for ``n`` values spread over ``[lo, hi]``."""
+    if not n or lo is None:
+        return 0, 1, True
+    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
+    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
+    return int(lo), width, buckets == 1
+
+
 def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
                  max_buckets: int = MAX_BUCKETS) -> tuple[int, int, bool]:
     """Return ``(origin, width, single)`` of the buckets of the numeric ``lead`` column.
@@ -88,12 +98,9 @@ def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
     """
     row = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
                  F.count(F.lit(1)).alias("n")).first()
-    if row is None or row["n"] == 0 or row["lo"] is None:
+    if row is None:
         return 0, 1, True
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return lo, width, buckets == 1
+    return layout_for(row["lo"], row["hi"], int(row["n"]), rows_per_bucket, max_buckets)
 
 
 #: Largest number of rows of a broadcast side table (hot keys, offsets) of a keyed scan.

@@ -317,14 +317,19 @@ class RunningRatioHandler:
 
     The totals after each batch are stored under its batch id; a batch starts
     from the totals of the latest earlier batch, so replaying a batch after a
-    failure recomputes the same numbers instead of counting twice.
+    failure recomputes the same numbers instead of counting twice.  Within one
+    run the previous batch's totals are also kept on the handler, so storage
+    is read only after a restart.
     """
 
     def __init__(self, out: str, order: Sequence[str]):
         self.out = out
         self.order = list(order)
+        self._last: tuple[int, int, int] | None = None
 
     def _carried(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1], self._last[2]
         totals = _read_if_present(spark, f"{self.out}/totals")
         if totals is None:
             return 0, 0
@@ -334,22 +339,27 @@ class RunningRatioHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from streamloom.jobs.carts import ratio_over
+        from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, layout_for
 
         spark = batch.sparkSession
         carts0, views0 = self._carried(spark, batch_id)
         staged = batch.withColumn("__rank", F.when(F.col("source") == "cart", 0).otherwise(1)).persist()
         try:
-            local = ratio_over(staged, self.order)
+            lead = F.unix_micros(self.order[0])
+            stats = staged.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n"),
+                               F.count_if(F.col("source") == "cart").alias("c")).first()
+            n, c = int(stats["n"] or 0), int(stats["c"] or 0)
+            layout = layout_for(stats["lo"], stats["hi"], n, DEFAULT_ROWS_PER_BUCKET)
+            local = ratio_over(staged, self.order, layout=layout)
             out = local.select("source", "event_id",
                                (F.col("carts") + F.lit(carts0)).alias("carts"),
                                (F.col("views") + F.lit(views0)).alias("views"))
             out = out.withColumn("cart_pct", F.lit(100.0) * F.col("carts") / (F.col("carts") + F.col("views")))
             out.write.mode("overwrite").parquet(_batch_folder(self.out, batch_id))
-            totals = staged.agg(F.count_if(F.col("source") == "cart").alias("c"), F.count(F.lit(1)).alias("n")).first()
-            carts1 = carts0 + int(totals["c"] or 0)
-            views1 = views0 + int(totals["n"] or 0) - int(totals["c"] or 0)
+            carts1, views1 = carts0 + c, views0 + n - c
             (spark.createDataFrame([(carts1, views1)], "carts long, views long")
              .write.mode("overwrite").parquet(f"{self.out}/totals/batch_id={batch_id:09d}"))
+            self._last = (batch_id, carts1, views1)
         finally:
             staged.unpersist()
 
