@@ -582,6 +582,7 @@ def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 m
                        [Running("__sid", F.col("__start"))], keys=["user_id"], **prefix_kw)
     is_add = F.col("event_type") == F.lit(S.CART_ADD)
     is_view = F.col("source") == "view"
+    labelled = labelled.repartition("user_id", "__sid", "product")
     per_product = Window.partitionBy("user_id", "__sid", "product")
     last_add = F.max(F.when(is_add, F.col("ts"))).over(per_product)
     marked = labelled.withColumn("__converted", is_view & F.col("product").isNotNull() & (F.col("ts") < last_add))

@@ -170,7 +170,9 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
         hot = hot_keys(df, keys, lead, rows_per_bucket, max_buckets)
         if hot is None:
             return _within(df, keys, order_cols, aggs)
-        staged = bucket_hot_keys(df, keys, lead, hot).drop(HOT)
+        # Hash on every key and the slice explicitly: an input already hashed on
+        # the key alone would otherwise satisfy the window and keep a hot key on one task.
+        staged = bucket_hot_keys(df, keys, lead, hot).drop(HOT).repartition(*keys, BUCKET)
     else:
         origin, width, single = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
         if single:

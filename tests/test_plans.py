@@ -86,3 +86,9 @@ def test_empty_inputs(spark):
     assert as_of_rule_join(ev, rules).count() == 0
     assert interval_join(ev, ev.select(F.col("user_id"), F.col("ts").alias("t2")), "user_id", "-1 minute",
                          "1 minute", "ts", "t2").count() == 0
+
+
+@pytest.mark.parametrize("job,extra", [(C.ttl_cart_history, "__tb"), (C.bounded_cart_history, "__blk")])
+def test_history_windows_hash_on_key_and_bucket(spark, sf, job, extra):
+    plan = plan_of(job(spark, sf))
+    assert any("hashpartitioning(user_id#" in line and extra in line for line in plan.splitlines())
