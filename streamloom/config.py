@@ -38,6 +38,7 @@ def local_session(app: str = "streamloom", cores: int = 8, shuffle_partitions: i
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -80,3 +81,34 @@ def materialize(df, folder: str):
     """
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the application.
+
+    User functions, stateful stream functions and Python data sources are sent
+    to executors by reference to this package, so executors need it on their
+    path.  The package is zipped once per application and added with
+    ``addPyFile``, the way ``--py-files`` ships code; an installed copy on the
+    executors works as well.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark, "pyfiles")
+    folder = local_path(base) if "://" not in base else tempfile.mkdtemp(prefix="streamloom-pyfiles-")
+    archive = os.path.join(folder, "streamloom.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

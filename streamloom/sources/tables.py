@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from streamloom import schemas
+from streamloom.config import ship_package
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -18,6 +19,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one stored table with its declared schema."""
+    ship_package(spark)
     reader = spark.read
     schema = schemas.BY_NAME.get(name)
     if schema is not None:
