@@ -11,52 +11,56 @@ lineage stays short.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamloom.config import materialize, work_dir
 
-#: Upper bound on rounds; convergence is logarithmic, so this is never reached in practice.
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, folder: str) -> DataFrame:
     nb = _both_ways(edges)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    # A stored table on this side lets adaptive execution split a hub's edges over several tasks.
+    m = materialize(nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), f"{folder}-large")
     return (nb.where(F.col("v") > F.col("u")).join(m, on="u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    joined = oriented.join(m, on="u")
-    out = (joined.select(F.col("v").alias("src"), F.col("m").alias("dst"))
+def _small_star(edges: DataFrame, folder: str) -> DataFrame:
+    oriented = materialize(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")),
+                           f"{folder}-oriented")
+    m = materialize(oriented.groupBy("u").agg(F.min("v").alias("m")), f"{folder}-small")
+    out = (oriented.join(m, on="u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
            .unionByName(m.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
     return out.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _finished(edges: DataFrame) -> bool:
+    """Whether each component is a star around one node: no edge starts where one ends, and no two start together."""
+    if not edges.groupBy("src").count().where("count > 1").isEmpty():
+        return False
+    return edges.select(F.col("dst").alias("src")).join(edges.select("src"), "src", "left_semi").isEmpty()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node ``id`` with ``component`` = the smallest id in its component.
 
     ``edges`` has columns ``src``, ``dst`` (undirected, no self loops needed);
-    nodes without edges form components of their own.
+    nodes without edges form components of their own.  Rounds go on until every
+    component is a star around its smallest id.
     """
     work = work_dir(edges.sparkSession, "connected_components")
     current = materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(), f"{work}/round-0")
-    for i in range(1, max_rounds + 1):
-        current = materialize(_small_star(_large_star(current)), f"{work}/round-{i}")
-        # After a small-star step every edge points from a larger id to a smaller
-        # one.  When no id is both a source and a target, each component is a
-        # star around its smallest id: the labels are final.
-        chained = current.select(F.col("dst").alias("src")).join(current.select("src"), "src", "left_semi")
-        if chained.limit(1).count() == 0:
+    for i in count(1):
+        folder = f"{work}/round-{i}"
+        current = materialize(_small_star(_large_star(current, folder), folder), folder)
+        if _finished(current):
             break
-    label = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
-    return (nodes.join(label, nodes["id"] == label["u"], "left")
-            .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("component")))
+    return (nodes.join(current.select(F.col("src").alias("id"), F.col("dst").alias("m")), "id", "left")
+            .select("id", F.coalesce(F.col("m"), F.col("id")).alias("component")))
