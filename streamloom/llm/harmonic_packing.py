@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamloom.llm.common import read_table, text_slices
 
 #: Words whose ids a worker remembers, and the longest such word in characters.
-CACHED_WORDS, CACHED_LENGTH = 400_000, 48
+CACHED_WORDS, CACHED_LENGTH = 1_200_000, 48
 #: Sequences that one task may number.
 TASK_SPAN = 1 << 33
 SCHEMA = ("doc_id {key}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
