@@ -6,10 +6,11 @@ that two sets pick the same one with a probability equal to their weighted
 Jaccard similarity.  Samples are banded; texts that agree on a whole band are
 compared exactly.
 
-Texts of one band value are compared with a few hubs instead of with each other.
-Texts unlike all hubs so far provide the next round's hubs, twice as many each
-time, until none is left, so a large group costs one comparison per text and
-texts that only happened to meet are still all compared.  Links join texts into
+Each band's samples are extended step by step, so every band gives nested buckets
+of texts that are more and more alike.  In each bucket all texts are compared with
+one hub, the text with the smallest digest, never with each other: comparisons grow
+with the number of texts, not with the square of a group.  Texts that are alike
+share narrow buckets and so the same hubs, through which links join them into
 groups.  Equal texts are one node from the start.
 """
 
@@ -17,14 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from streamloom.llm.common import TextSlice, find_words, mix, read_table, shingle_hashes, stored, text_slices
 from streamloom.plans.components import connected_components
@@ -32,6 +31,10 @@ from streamloom.plans.components import connected_components
 SIMILARITY = 0.8
 #: 12 bands of 4 samples find a pair of similarity 0.8 with probability 0.998, one of 0.9 almost surely.
 BANDS, BAND_SAMPLES = 12, 4
+#: Samples that the nested buckets of a band agree on; further ones are those of the next bands.
+DEPTHS = (4, 8, 16)
+#: Samples that two texts must share to be compared: at similarity 0.8, 1 pair in 3000 shares fewer.
+SHARED_SAMPLES = 29
 #: Document frequencies are kept per hash bucket; their share of all documents does not depend on corpus size.
 FREQUENCY_BUCKETS, BLOCK = 1 << 18, 1 << 12
 #: Weight that a shingle gains for each factor of ten by which it is rarer.
@@ -123,82 +126,99 @@ def _with_digest(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("_digest", F.unhex(F.md5(body)))
 
 
-def _bands(texts: DataFrame, weights) -> DataFrame:
-    """One row per text and band: (band, digest)."""
+def _sampled(texts: DataFrame, weights) -> DataFrame:
+    """Samples of each text that has words: (digest, picks)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column(1)):
                 ids, times, bounds = weighted_shingles(piece)
                 full = np.flatnonzero(np.diff(bounds))
-                if not len(full):
-                    continue
-                weight = times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
-                picks = samples(ids, weight, np.append(bounds[full], bounds[-1])).astype(_U)
-                band = np.repeat(np.arange(BANDS, dtype=_U)[:, None], len(full), axis=1)
-                for k in range(BAND_SAMPLES):
-                    band = mix(band * _U(0x9E3779B97F4A7C15) + picks[k::BAND_SAMPLES])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(band.T.ravel().view(np.int64)),
-                     batch.column(0).take(pa.array(np.repeat(full + piece.first, BANDS)))], names=["band", "digest"])
+                if len(full):
+                    weight = times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
+                    picks = samples(ids, weight, np.append(bounds[full], bounds[-1])).T
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + piece.first)),
+                                                      pa.array([p.tobytes() for p in picks])], names=["digest", "picks"])
 
-    return texts.mapInArrow(rows, "band long, digest binary")
+    return texts.mapInArrow(rows, "digest binary, picks binary")
+
+
+def _buckets(sampled: DataFrame) -> DataFrame:
+    """One row per text, band and depth: (bucket, digest)."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            picks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, -1).astype(_U)
+            out = []
+            for band in range(BANDS):
+                value = np.full(n, band, dtype=_U)
+                for k in range(max(DEPTHS)):
+                    value = mix(value * _U(0x9E3779B97F4A7C15) + picks[:, (band * BAND_SAMPLES + k) % picks.shape[1]])
+                    if k + 1 in DEPTHS:
+                        out.append(value)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(out).view(np.int64)), batch.column(0).take(pa.array(np.tile(np.arange(n), len(out))))],
+                names=["bucket", "digest"])
+
+    return sampled.mapInArrow(rows, "bucket long, digest binary")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """Those pairs (digest, hub) whose texts have a weighted Jaccard similarity of 0.8 or more."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hubs: dict[bytes, tuple] = {}
+        known: dict[bytes, tuple] = {}
 
-        def weighted(text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-            ids, times, _ = weighted_shingles(next(text_slices(pa.array([text.as_py()], pa.string()))))
-            return ids, times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
+        def weighted(name: bytes, text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+            if name not in known:
+                if len(known) >= 64:
+                    known.clear()
+                ids, times, _ = weighted_shingles(next(text_slices(pa.array([text.as_py()], pa.string()))))
+                known[name] = ids, times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
+            return known[name]
 
         for batch in batches:
             digest, hub, text, hub_text = batch.columns
             keep = np.zeros(batch.num_rows, dtype=bool)
             for i in range(batch.num_rows):
-                name = hub[i].as_py()
-                if name not in hubs:
-                    if len(hubs) >= 64:
-                        hubs.clear()
-                    hubs[name] = weighted(hub_text[i])
-                (a, x), (b, y) = weighted(text[i]), hubs[name]
+                (a, x), (b, y) = weighted(digest[i].as_py(), text[i]), weighted(hub[i].as_py(), hub_text[i])
                 at = np.minimum(np.searchsorted(b, a), len(b) - 1)
                 shared = np.minimum(x, y[at])[b[at] == a].sum()
                 keep[i] = shared >= SIMILARITY * (x.sum() + y.sum() - shared) * (1 - 1e-6)
             mask = pa.array(keep)
-            yield pa.RecordBatch.from_arrays([digest.filter(mask), hub.filter(mask)], names=["digest", "hub"])
+            yield pa.RecordBatch.from_arrays([digest.filter(mask), hub.filter(mask)], names=["src", "dst"])
+
+    hubs = texts.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text"))
+    return (pairs.join(texts, "digest").join(hubs, "hub").select("digest", "hub", "text", "hub_text")
+            .mapInArrow(rows, "src binary, dst binary"))
+
+
+def _promising(pairs: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Pairs that share enough samples to be worth an exact comparison."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in batch.columns[2:])
+                yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= SHARED_SAMPLES))
 
-    return (pairs.join(texts, "digest").join(texts.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text")), "hub")
-            .select("digest", "hub", "text", "hub_text").mapInArrow(rows, "digest binary, hub binary"))
+    hubs = sampled.select(F.col("digest").alias("hub"), F.col("picks").alias("hub_picks"))
+    return (pairs.join(sampled, "digest").join(hubs, "hub").select("digest", "hub", "picks", "hub_picks")
+            .mapInArrow(rows, "digest binary, hub binary"))
 
 
 def _links(docs: DataFrame, text: str) -> DataFrame:
     """Verified links between different texts: (src, dst) digests."""
     weights = docs.sparkSession.sparkContext.broadcast(document_weights(docs, text))
     texts = _with_digest(docs, text).select(F.col("_digest").alias("digest"), F.col(text).cast("string").alias("text"))
-    bands = stored(_bands(texts, weights).distinct(), "near_copy_bands")
-    met = stored(bands.groupBy("band").count().where("count > 1").select("band"), "near_copy_bands")
-    left = stored(bands.join(met, "band").withColumn("alone", F.lit(True)), "near_copy_bands")
-    texts = stored(texts.join(left.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]),
-                   "near_copy_texts")
-    links = None
-    for number in count():
-        order = Window.partitionBy("band").orderBy(F.xxhash64("band", "digest"), "digest")
-        hubs = stored(left.where("alone").withColumn("n", F.row_number().over(order)).where(F.col("n") <= 1 << number)
-                      .select("band", F.col("digest").alias("hub")), "near_copy_hubs")
-        if hubs.isEmpty():
-            return links if links is not None else hubs.select(F.col("hub").alias("src"), F.col("hub").alias("dst"))
-        pairs = left.join(hubs, "band").where("digest != hub")
-        found = stored(_similar(pairs.select("digest", "hub").distinct(), texts, weights), "near_copy_links")
-        own = found.select(F.col("digest").alias("src"), F.col("hub").alias("dst"))
-        links = own if links is None else links.unionByName(own)
-        # Hubs are done; a text like one of them needs no hub of its own, but later hubs still meet it.
-        like = pairs.join(found, ["digest", "hub"], "left_semi").select("band", "digest").distinct().withColumn("like", F.lit(True))
-        left = (left.join(hubs.withColumnRenamed("hub", "digest"), ["band", "digest"], "left_anti")
-                .join(like, ["band", "digest"], "left")
-                .select("band", "digest", (F.col("alone") & F.col("like").isNull()).alias("alone")))
-        left = stored(left, "near_copy_bands")
+    sampled = stored(_sampled(texts, weights).dropDuplicates(["digest"]), "near_copy_samples")
+    buckets = _buckets(sampled)
+    hubs = stored(buckets.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n"))
+                  .where("n > 1").select("bucket", "hub"), "near_copy_hubs")
+    pairs = buckets.join(hubs, "bucket").where("digest != hub").select("digest", "hub").distinct()
+    pairs = stored(_promising(pairs, sampled), "near_copy_pairs")
+    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest"))).distinct()
+    texts = stored(texts.join(ends, "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
+    return _similar(pairs, texts, weights)
 
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
