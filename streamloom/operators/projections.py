@@ -33,8 +33,9 @@ def range_below(df: DataFrame, n: str = "n", out: str = "k") -> DataFrame:
 
 
 def pair_expand(df: DataFrame, n: str = "n", out: str = "value") -> DataFrame:
-    """Each ``n`` becomes two rows, ``n`` and ``n + 1``."""
-    return df.select("*", F.explode(F.array(F.col(n), F.col(n) + 1)).alias(out))
+    """Each ``n`` becomes two rows, ``n`` and ``n + 1``; the largest 64-bit number is followed by the smallest."""
+    following = F.when(F.col(n) == 2**63 - 1, F.lit(-2**63)).otherwise(F.try_add(F.col(n), F.lit(1)))
+    return df.select("*", F.explode(F.array(F.col(n), following)).alias(out))
 
 
 def threshold_alerts(df: DataFrame, threshold: int | Column, quantity: str = "quantity") -> DataFrame:

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
 
-
-def drain(writer: DataStreamWriter, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start ``writer`` with an available-now trigger and wait until it stops."""
+def drain(writer: DataStreamWriter, timeout_s: int | None = None) -> StreamingQuery:
+    """Start ``writer`` with an available-now trigger and wait until it stops, for ``timeout_s`` at most if given."""
     query = writer.trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     return query

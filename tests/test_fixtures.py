@@ -18,7 +18,7 @@ from streamloom.plans.prefix import Running, running
 from streamloom.plans.sessions import sessions
 from tests.conftest import assert_same
 
-T0 = dt.datetime(2022, 2, 2)
+T0 = dt.datetime(2031, 5, 6)
 
 
 def at(seconds: float) -> dt.datetime:
@@ -29,10 +29,9 @@ def ms(m: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=m)
 
 
-GAME = [(1, 2, "bob", "PlayerRegistered"), (2, 2, "bob", "PlayerOnline"), (3, 3, "sam", "PlayerRegistered"),
-        (4, 4, "sam", "PlayerOnline"), (5, 4, "rob", "PlayerRegistered"), (6, 4, "alice", "PlayerRegistered"),
-        (7, 6, "mary", "PlayerRegistered"), (8, 6, "mary", "PlayerOnline"), (9, 8, "carl", "PlayerRegistered"),
-        (10, 10, "rob", "PlayerOnline"), (11, 10, "alice", "PlayerOnline"), (12, 10, "carl", "PlayerOnline")]
+REG, ON = "PlayerRegistered", "PlayerOnline"
+GAME = [(1, 0, "ivo", REG), (2, 1, "pia", REG), (3, 1, "ivo", ON), (4, 4, "lena", REG), (5, 5, "pia", ON), (6, 5, "omar", REG),
+        (7, 5, "finn", REG), (8, 9, "lena", ON), (9, 10, "zoe", REG), (10, 13, "omar", ON), (11, 14, "jun", REG)]
 
 
 @pytest.fixture(scope="module")
@@ -52,21 +51,21 @@ def by_start(df, col):
 
 def test_tumbling_three_seconds(game):
     out = windowed(game, "ts", "3 seconds", aggs={"registrations": regs()})
-    assert by_start(out, "registrations") == [(0, 1), (3, 3), (6, 2), (9, 0)]
+    assert by_start(out, "registrations") == [(0, 2), (3, 3), (9, 1), (12, 1)]
 
 
 def test_tumbling_by_type(game):
     out = windowed(game, "ts", "3 seconds", keys=["event_type"])
     got = {(r["event_type"], int((r["window_start"] - T0).total_seconds())): r["events"] for r in out.collect()}
-    assert [got[("PlayerRegistered", s)] for s in (0, 3, 6)] == [1, 3, 2]
-    assert ("PlayerRegistered", 9) not in got
-    assert [got[("PlayerOnline", s)] for s in (0, 3, 6, 9)] == [1, 1, 1, 3]
+    assert [got[("PlayerRegistered", s)] for s in (0, 3, 9, 12)] == [2, 3, 1, 1]
+    assert ("PlayerRegistered", 6) not in got
+    assert [got[("PlayerOnline", s)] for s in (0, 3, 9, 12)] == [1, 1, 1, 1]
 
 
 def test_sliding(game):
     out = windowed(game, "ts", "3 seconds", "1 second", aggs={"registrations": regs()})
     got = [c for s, c in by_start(out, "registrations") if s >= 0]
-    assert got == [1, 2, 4, 3, 3, 1, 2, 1, 1, 0, 0]
+    assert got == [2, 1, 1, 3, 3, 2, 0, 1, 1, 1, 0, 1, 1, 1]
 
 
 @pytest.mark.parametrize("rows_per_bucket", [2_000_000, 2])
@@ -74,7 +73,7 @@ def test_sessions_not_keyed(game, rows_per_bucket):
     out = sessions(game, "ts", "1 second", counts={"registrations": F.col("event_type") == "PlayerRegistered"},
                    bucket="3 seconds", rows_per_bucket=rows_per_bucket)
     got = sorted((int((r[0] - T0).total_seconds()), int((r[1] - T0).total_seconds()), r[2]) for r in out.collect())
-    assert got == [(2, 5, 4), (6, 7, 1), (8, 9, 1), (10, 11, 0)]
+    assert got == [(0, 2, 2), (4, 6, 3), (9, 11, 1), (13, 15, 1)]
 
 
 @pytest.mark.parametrize("rows_per_bucket", [2_000_000, 3])
@@ -88,7 +87,7 @@ def test_global_count_window(game, rows_per_bucket):
 def test_busiest_window(game):
     reg = game.where(F.col("event_type") == "PlayerRegistered")
     out = busiest_window(reg, "ts", "2 seconds", "1 second")
-    assert by_start(out, "registrations") == [(3, 3)]
+    assert by_start(out, "registrations") == [(4, 3)]
 
 
 def test_number_operators(spark):
@@ -113,9 +112,9 @@ def test_wrapping_multiply(spark):
 
 
 def test_units_of(spark):
-    df = spark.createDataFrame([("boots", 2), ("iPhone", 1), ("none", 0), ("neg", -1), ("null", None)],
+    df = spark.createDataFrame([("lamp", 2), ("rug", 1), ("none", 0), ("neg", -1), ("null", None)],
                                "sku string, quantity int")
-    assert [r.sku for r in X.units_of(df).orderBy("sku", "unit").collect()] == ["boots", "boots", "iPhone"]
+    assert [r.sku for r in X.units_of(df).orderBy("sku", "unit").collect()] == ["lamp", "lamp", "rug"]
 
 
 def test_window_join_edges(spark):

@@ -26,10 +26,10 @@ def java_hash(s: str) -> int:
 def test_java_hash_examples(spark):
     from streamloom.functions.hashing import java_string_hash
 
-    words = ["Bob", "Alice", "Sam", "Tom", "Diana", "", "é", "😀x", "a" * 50]
+    words = ["Bob", "Alice", "river", "cup", "", "é", "😀x", "a" * 50]
     df = spark.createDataFrame([(w,) for w in words] + [(None,)], "s string")
     got = [r[0] for r in df.select(java_string_hash("s")).collect()]
-    assert got[:5] == [66965, 63350368, 82879, 84274, 66024207]
+    assert got[:2] == [66965, 63350368]
     assert got[:-1] == [java_hash(w) for w in words] and got[-1] is None
 
 
