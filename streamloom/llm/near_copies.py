@@ -11,7 +11,9 @@ of texts that are more and more alike.  In each bucket all texts are compared wi
 one hub, the text with the smallest digest, never with each other: comparisons grow
 with the number of texts, not with the square of a group.  Texts that are alike
 share narrow buckets and so the same hubs, through which links join them into
-groups.  Equal texts are one node from the start.
+groups.  Two texts can be alike though neither is like their hub, so a second pass
+takes up each bucket whose texts are still in several groups and compares them with
+one text of each, the smallest groups first.  Equal texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from streamloom.llm.common import TextSlice, find_words, mix, read_table, shingle_hashes, stored, text_slices
 from streamloom.plans.components import connected_components
@@ -35,6 +38,9 @@ BANDS, BAND_SAMPLES = 12, 4
 DEPTHS = (4, 8, 16)
 #: Samples that two texts must share to be compared: at similarity 0.8, 1 pair in 3000 shares fewer.
 SHARED_SAMPLES = 29
+#: Groups of a bucket from which the second pass takes a text to compare the bucket with; further
+#: groups meet in the narrower buckets and in those of other bands.
+SECOND_HUBS = 16
 #: Document frequencies are kept per hash bucket; their share of all documents does not depend on corpus size.
 FREQUENCY_BUCKETS, BLOCK = 1 << 18, 1 << 12
 #: Weight that a shingle gains for each factor of ten by which it is rarer.
@@ -206,6 +212,29 @@ def _promising(pairs: DataFrame, sampled: DataFrame) -> DataFrame:
             .mapInArrow(rows, "digest binary, hub binary"))
 
 
+def _verified(pairs: DataFrame, sampled: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """Those pairs (digest, hub) that are similar, as links (src, dst)."""
+    pairs = stored(_promising(pairs.distinct(), sampled), "near_copy_pairs")
+    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest"))).distinct()
+    texts = stored(texts.join(ends, "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
+    return stored(_similar(pairs, texts, weights), "near_copy_links")
+
+
+def _between_groups(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (digest, hub) of texts that share a bucket but that ``links`` leave in different groups."""
+    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
+    groups = connected_components(ends, links).withColumnRenamed("id", "digest")
+    members = stored(buckets.join(groups, "digest", "left")
+                     .withColumn("component", F.coalesce("component", "digest")), "near_copy_members")
+    order = F.xxhash64("bucket", "digest")
+    one_each = members.groupBy("bucket", "component").agg(F.min_by("digest", order).alias("hub"), F.count("*").alias("n"))
+    smallest = Window.partitionBy("bucket").orderBy("n", F.xxhash64("bucket", "hub"))
+    hubs = (one_each.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= SECOND_HUBS)
+            .select("bucket", "hub", F.col("component").alias("hub_component")))
+    return (members.join(hubs, "bucket").where("component != hub_component")
+            .select(F.greatest("digest", "hub").alias("digest"), F.least("digest", "hub").alias("hub")))
+
+
 def _links(docs: DataFrame, text: str) -> DataFrame:
     """Verified links between different texts: (src, dst) digests."""
     weights = docs.sparkSession.sparkContext.broadcast(document_weights(docs, text))
@@ -214,11 +243,10 @@ def _links(docs: DataFrame, text: str) -> DataFrame:
     buckets = _buckets(sampled)
     hubs = stored(buckets.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").select("bucket", "hub"), "near_copy_hubs")
-    pairs = buckets.join(hubs, "bucket").where("digest != hub").select("digest", "hub").distinct()
-    pairs = stored(_promising(pairs, sampled), "near_copy_pairs")
-    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest"))).distinct()
-    texts = stored(texts.join(ends, "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
-    return _similar(pairs, texts, weights)
+    shared = buckets.join(hubs, "bucket")
+    to_hubs = _verified(shared.where("digest != hub").select("digest", "hub"), sampled, texts, weights)
+    missed = _between_groups(shared.select("bucket", "digest"), to_hubs)
+    return to_hubs.unionByName(_verified(missed, sampled, texts, weights))
 
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
