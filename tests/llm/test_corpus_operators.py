@@ -181,3 +181,11 @@ def test_tagger_gradient():
         model.weights[name][1, 2] -= 2e-4
         assert abs((up - model.gradient(codes, tags)[0]) / 2e-4 - grads[name][1, 2]) < 1e-5
         model.weights[name][1, 2] += 1e-4
+
+
+def test_texts_unlike_their_hub_are_still_compared(spark):
+    a, b, c, d = (bytes([i]) * 16 for i in range(1, 5))
+    buckets = spark.createDataFrame([(1, a), (1, b), (1, c), (2, a), (2, b), (3, d)], "bucket long, digest binary")
+    links = spark.createDataFrame([(b, a)], "src binary, dst binary")
+    pairs = {(bytes(r.digest), bytes(r.hub)) for r in near_copies._between_groups(buckets, links).collect()}
+    assert pairs == {(c, a), (c, b)}
