@@ -545,14 +545,12 @@ SELECT DATE '1970-01-01' + d AS day, rk::INTEGER AS rank, sku, units, adds FROM
 
 # ---------------------------------------------------------------- conversion
 
-#: Sales channels that may prefix a sku ("web_<uuid>"); product views carry the bare product code.
-SOURCE_PREFIXES = ("web_", "app_", "kiosk_")
-
-
 def product_code(sku: str):
-    """The product code of a sku: the sku without its sales-channel prefix."""
-    pattern = "^(" + "|".join(p.rstrip("_") for p in SOURCE_PREFIXES) + ")_"
-    return F.regexp_replace(F.col(sku), pattern, "")
+    """The product code of a sku: the part after its sales channel ("web_<uuid>"), if it names one.
+
+    Product views carry the bare code, which has no underscore.
+    """
+    return F.regexp_replace(F.col(sku), "^[^_]*_", "")
 
 
 def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 minutes",
@@ -573,7 +571,7 @@ def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 m
     views = _views(spark, base_dir).select("event_id", "ts", "user_id", "event_type",
                                            F.col("product_id").alias("product"))
     act = X.tagged_union({"cart": carts, "view": views}).where(F.col("user_id").isNotNull())
-    order = ["ts", "event_id"]
+    order = ["ts", "event_id", "source"]
     prior = running(act, order, [Running("__prev", F.col("ts"), how="max", include_current=False)],
                     keys=["user_id"], **prefix_kw)
     starts = F.when(F.col("__prev").isNull()
@@ -596,7 +594,7 @@ def cart_session_conversion(spark: SparkSession, base_dir: str, gap: str = "30 m
 
 CART_SESSION_CONVERSION_SQL = """
 WITH a AS (
-  SELECT user_id, ts, event_id, event_type, regexp_replace(sku, '^(web|app|kiosk)_', '') AS product, 0 AS v
+  SELECT user_id, ts, event_id, event_type, regexp_replace(sku, '^[^_]*_', '') AS product, 0 AS v
   FROM cart_events WHERE user_id IS NOT NULL
   UNION ALL SELECT user_id, ts, event_id, event_type, product_id, 1 FROM catalog_events WHERE user_id IS NOT NULL),
 o AS (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) AS prev FROM a),

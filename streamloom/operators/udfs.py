@@ -113,8 +113,9 @@ def running_reduce(df: DataFrame, key: str, order: str, value: str, fn: Callable
         pdf = pdf.sort_values("__chunk")
         totals_ = pdf["__total"].astype("int64").tolist()
         prefix = list(itertools.accumulate(totals_, fn))
-        pdf["__offset"] = [None] + prefix[:-1]
-        return pdf[[key, "__chunk", "__offset"]]
+        later = pdf.iloc[1:].copy()
+        later["__offset"] = np.array(prefix[:-1], dtype=np.int64)
+        return later[[key, "__chunk", "__offset"]]
 
     offset_schema = T.StructType([df.schema[key], T.StructField("__chunk", T.LongType()),
                                   T.StructField("__offset", T.LongType())])
@@ -122,10 +123,12 @@ def running_reduce(df: DataFrame, key: str, order: str, value: str, fn: Callable
 
     @pandas_udf(T.LongType())
     def combine(off: pd.Series, loc: pd.Series) -> pd.Series:
-        return pd.Series([l if pd.isna(o) else fn(int(o), int(l)) for o, l in zip(off, loc)], dtype="int64")
+        return pd.Series([fn(o, l) for o, l in zip(off.tolist(), loc.tolist())], dtype="int64")
 
+    # The first chunk of a key has no offset; a null in the column would turn all of it into floats.
     joined = local.join(offsets, on=[key, "__chunk"], how="left")
-    return joined.select(*df.columns, combine("__offset", "__local").alias(name))
+    combined = combine(F.coalesce("__offset", F.lit(0)), "__local")
+    return joined.select(*df.columns, F.when(F.col("__offset").isNull(), F.col("__local")).otherwise(combined).alias(name))
 
 
 def add(a: int, b: int) -> int:

@@ -104,7 +104,7 @@ def running_count_stream(events: DataFrame, key: str, order: Sequence[str], keep
             local = pdf.groupby(key, sort=False).cumcount().to_numpy(dtype=np.int64) + 1
         else:
             local = pdf.groupby(key, sort=False)[value].cumsum().to_numpy(dtype=np.int64)
-        base = pdf[key].map(known).fillna(0).to_numpy(dtype=np.int64)
+        base = np.fromiter((known.get(k, 0) for k in pdf[key]), dtype=np.int64, count=len(pdf))
         totals = base + local
         last = pd.Series(totals, index=pdf[key].to_numpy()).groupby(level=0, sort=False).last()
         known.update({k: int(v) for k, v in last.items()})

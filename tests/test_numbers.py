@@ -3,6 +3,7 @@
 import pytest
 
 from streamloom.jobs import numbers as J
+from streamloom.operators.udfs import add, running_reduce
 from tests.conftest import assert_same
 
 CASES = [
@@ -37,3 +38,10 @@ def test_expand_text_writes_three_files(spark, sf):
     expanded = X.pair_expand(read_table(spark, sf, "number_feed").select("n"), "n", "value")
     write_lines(expanded, F.col("value").cast("string"), out, 3)
     assert len(glob.glob(f"{out.replace('file:', '')}/part-*")) == 3
+
+
+def test_running_reduce_keeps_large_totals_exact(spark):
+    big = (1 << 53) + 1
+    rows = spark.createDataFrame([("a", 1, big), ("a", 2, 0), ("a", 3, 2), ("b", 1, 7)], "k string, seq long, n long")
+    got = {(r.k, r.seq): r.running_reduce for r in running_reduce(rows, "k", "seq", "n", add, chunk_rows=1).collect()}
+    assert got == {("a", 1): big, ("a", 2): big, ("a", 3): big + 2, ("b", 1): 7}
