@@ -19,10 +19,10 @@ bucket; the others stay whole), then
 4. joins the offsets back and combines them with the in-bucket values.
 
 Only associative aggregates (sum, max, min) are supported, which is what a
-prefix scan needs.  The bucket width is chosen from one cheap aggregate over
-the leading column so that a bucket holds about ``rows_per_bucket`` rows;
-the number of buckets is capped, which bounds the offsets table that is
-broadcast when there is no key.
+prefix scan needs.  Without keys, buckets are cut at approximate quantiles of
+the leading column so that each holds about ``rows_per_bucket`` rows; the
+number of buckets is capped, which bounds the offsets table that is broadcast
+when there is no key.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ import math
 from dataclasses import dataclass
 from typing import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,7 @@ HOT = "__hot_key"
 #: Default target of rows per bucket; a bucket is one task of the in-bucket scan.
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 #: Upper bound on buckets, which bounds the broadcast offsets table.
-MAX_BUCKETS = 200_000
+MAX_BUCKETS = 50_000
 
 
 @dataclass(frozen=True)
@@ -79,28 +80,30 @@ def _numeric(df: DataFrame, col: Column) -> Column:
     return col.cast("long")
 
 
-def layout_for(lo: int | None, hi: int | None, n: int, rows_per_bucket: int,
-               max_buckets: int = MAX_BUCKETS) -> tuple[int, int, bool]:
-    """``(origin, width, single)`` of buckets for ``n`` values spread over ``[lo, hi]``."""
-    if not n or lo is None:
-        return 0, 1, True
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    width = max(1, math.ceil((int(hi) - int(lo) + 1) / buckets))
-    return int(lo), width, buckets == 1
+def cut_points(df: DataFrame, lead: Column, rows_per_bucket: int, max_buckets: int = MAX_BUCKETS,
+               rows: int | None = None) -> list[float]:
+    """Rising values of the numeric ``lead`` column that cut ``df`` into buckets of about equal row counts.
 
+    They are approximate quantiles, so a few rows far from the others do not
+    stretch the buckets.  The list is empty when the input fits one bucket;
+    only otherwise is the column read for them.  ``rows`` is the row count of
+    ``df`` where the caller knows it.
+    """
+    rows = df.count() if rows is None else rows
+    buckets = min(max_buckets, math.ceil(rows / max(1, rows_per_bucket)))
+    if buckets <= 1:
+        return []
+    found = df.select(lead.cast("double").alias("v")).approxQuantile(
+        "v", [i / buckets for i in range(1, buckets)], 0.25 / buckets)
+    return sorted(set(found))
 
-def bucket_width(df: DataFrame, lead: Column, rows_per_bucket: int,
-                 max_buckets: int = MAX_BUCKETS) -> tuple[int, int, bool]:
-    """Return ``(origin, width, single)`` of the buckets of the numeric ``lead`` column.
 
-    ``single`` is true when the whole input fits one bucket.  Runs one
-    aggregate (min, max, count) that reads only the leading column.
-    """
-    row = df.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
-    if row is None:
-        return 0, 1, True
-    return layout_for(row["lo"], row["hi"], int(row["n"]), rows_per_bucket, max_buckets)
+def _bucket_by(df: DataFrame, lead: Column, cuts: Sequence[float]) -> DataFrame:
+    """Add the bucket column: how many of ``cuts`` are at most ``lead`` (null for null, which sorts first)."""
+    placed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="__lead", outputCol="__place", handleInvalid="keep")
+    return (placed.transform(df.withColumn("__lead", lead.cast("double")))
+            .withColumn(BUCKET, F.when(F.col("__lead").isNotNull(), F.col("__place").cast("long")))
+            .drop("__lead", "__place"))
 
 
 #: Largest number of rows of a broadcast side table (hot keys, offsets) of a keyed scan.
@@ -149,7 +152,7 @@ def _within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], ag
 
 def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running],
             keys: Sequence[str] = (), rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-            max_buckets: int = MAX_BUCKETS, layout: tuple[int, int, bool] | None = None) -> DataFrame:
+            max_buckets: int = MAX_BUCKETS, cuts: Sequence[float] | None = None) -> DataFrame:
     """Add one column per :class:`Running` holding its value at every row.
 
     ``order`` must be a total order within each key up to exact copies; its
@@ -157,7 +160,7 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
     must not be null: callers drop null keys first.
 
     Without keys the whole sequence is cut into buckets of about
-    ``rows_per_bucket`` rows; ``layout`` is the result of :func:`bucket_width`
+    ``rows_per_bucket`` rows; ``cuts`` is the result of :func:`cut_points`
     to reuse instead of measuring the input again.  With keys only hot keys
     are cut, each by its own slices, so the table of per-bucket offsets stays
     as small as the number of hot slices.  An input that needs no cutting
@@ -174,10 +177,11 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
         # the key alone would otherwise satisfy the window and keep a hot key on one task.
         staged = bucket_hot_keys(df, keys, lead, hot).drop(HOT).repartition(*keys, BUCKET)
     else:
-        origin, width, single = layout or bucket_width(df, lead, rows_per_bucket, max_buckets)
-        if single:
+        if cuts is None:
+            cuts = cut_points(df, lead, rows_per_bucket, max_buckets)
+        if not cuts:
             return _within(df, keys, order_cols, aggs)
-        staged = df.withColumn(BUCKET, F.floor((lead - F.lit(origin)) / F.lit(width)).cast("long"))
+        staged = _bucket_by(df, lead, cuts)
 
     in_bucket = Window.partitionBy(*keys, BUCKET).orderBy(*order_cols)
     for a in aggs:
@@ -197,9 +201,9 @@ def running(df: DataFrame, order: Sequence[Column | str], aggs: Sequence[Running
             c = F.col(f"__off_{a.name}").isNotNull()
             any_offset = c if any_offset is None else (any_offset | c)
         offsets = offsets.where(any_offset)
-    # Without keys: at most ``max_buckets`` rows.  With keys: at most one row per
-    # hot slice, and hot slices are bounded by the number of buckets.
-    offsets = F.broadcast(offsets)
+    else:
+        # At most ``max_buckets`` rows.  Those of hot keys are left to adaptive execution, which sees their size.
+        offsets = F.broadcast(offsets)
     joined = staged.join(offsets, on=[*keys, BUCKET], how="left")
     out = joined.select(*df.columns, *[
         _combine(a.how, F.col(f"__off_{a.name}"), F.col(f"__loc_{a.name}")).alias(a.name)

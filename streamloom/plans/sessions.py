@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamloom.config import materialize, work_dir
-from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, Running, bucket_width, running
+from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, Running, cut_points, running
 
 
 def _micros(duration: str) -> Column:
@@ -42,12 +42,17 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
     counts = dict(counts or {"events": None})
     gap_us = _micros(gap)
     bucket_us = _micros(bucket)
-    # Bucket ids come from plain integer arithmetic on microseconds, so they
-    # are epoch-aligned whatever the session time zone.
-    staged = df.withColumn("__sb", F.floor(F.unix_micros(F.col(ts)) / bucket_us).cast("long"))
     count_cols = [
         (F.count(F.lit(1)) if p is None else F.count_if(F.coalesce(p, F.lit(False)))).cast("long").alias(n)
         for n, p in counts.items()]
+    if not keys:
+        # Rows of one instant share a session. Merged before the shuffle, they leave a bucket's task
+        # one row per instant, however many rows the bucket has.
+        df = df.groupBy(ts).agg(*count_cols)
+        count_cols = [F.sum(n).alias(n) for n in counts]
+    # Bucket ids come from plain integer arithmetic on microseconds, so they
+    # are epoch-aligned whatever the session time zone.
+    staged = df.withColumn("__sb", F.floor(F.unix_micros(F.col(ts)) / bucket_us).cast("long"))
     pieces = (staged.groupBy(*keys, "__sb", F.session_window(ts, gap).alias("__sw"))
               .agg(F.min(ts).alias("__first"), F.max(ts).alias("__last"), *count_cols)
               .drop("__sw"))
@@ -65,16 +70,16 @@ def sessions(df: DataFrame, ts: str, gap: str, keys: Sequence[str] = (),
         # the shared checkpoint folder so the input is not read again per scan.
         pieces = materialize(pieces, f"{work_dir(pieces.sparkSession, 'sessions')}/pieces")
         rows_per_bucket = prefix_kw.pop("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET)
-        layout = bucket_width(pieces, F.unix_micros("__first"), rows_per_bucket)
+        cuts = cut_points(pieces, F.unix_micros("__first"), rows_per_bucket)
         prior = running(pieces, ["__first", "__sb"],
                         [Running("__prior_last", F.col("__last"), how="max", include_current=False)],
-                        layout=layout, **prefix_kw)
+                        cuts=cuts, **prefix_kw)
         flagged = prior.withColumn(
             "__new",
             F.when(F.col("__prior_last").isNull()
                    | ((F.unix_micros(F.col("__first")) - F.unix_micros(F.col("__prior_last"))) > gap_us), 1)
             .otherwise(0).cast("long"))
-        sid = running(flagged, ["__first", "__sb"], [Running("__sid", F.col("__new"))], layout=layout, **prefix_kw)
+        sid = running(flagged, ["__first", "__sb"], [Running("__sid", F.col("__new"))], cuts=cuts, **prefix_kw)
 
     merged = sid.groupBy(*keys, "__sid").agg(
         F.min("__first").alias("session_start"),

@@ -339,18 +339,16 @@ class RunningRatioHandler:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from streamloom.jobs.carts import ratio_over
-        from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, layout_for
+        from streamloom.plans.prefix import DEFAULT_ROWS_PER_BUCKET, cut_points
 
         spark = batch.sparkSession
         carts0, views0 = self._carried(spark, batch_id)
         staged = batch.withColumn("__rank", F.when(F.col("source") == "cart", 0).otherwise(1)).persist()
         try:
-            lead = F.unix_micros(self.order[0])
-            stats = staged.agg(F.min(lead).alias("lo"), F.max(lead).alias("hi"), F.count(F.lit(1)).alias("n"),
-                               F.count_if(F.col("source") == "cart").alias("c")).first()
+            stats = staged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("source") == "cart").alias("c")).first()
             n, c = int(stats["n"] or 0), int(stats["c"] or 0)
-            layout = layout_for(stats["lo"], stats["hi"], n, DEFAULT_ROWS_PER_BUCKET)
-            local = ratio_over(staged, self.order, layout=layout)
+            cuts = cut_points(staged, F.unix_micros(self.order[0]), DEFAULT_ROWS_PER_BUCKET, rows=n)
+            local = ratio_over(staged, self.order, cuts=cuts)
             out = local.select("source", "event_id",
                                (F.col("carts") + F.lit(carts0)).alias("carts"),
                                (F.col("views") + F.lit(views0)).alias("views"))

@@ -272,6 +272,17 @@ def test_running_helper_exclusive_max(spark):
     assert [r.m for r in out.orderBy("i").collect()] == [None, 5, 5, 9, 9, 9]
 
 
+def test_odd_timestamp_does_not_stretch_buckets(spark):
+    from streamloom.plans.prefix import BUCKET, _bucket_by, cut_points
+
+    df = spark.range(10_000).select((F.lit(1_700_000_000_000_000) + F.col("id")).alias("t")).union(
+        spark.createDataFrame([(0,), (None,)], "t long"))
+    cuts = cut_points(df, F.col("t"), 500)
+    sizes = {r[BUCKET]: r["count"] for r in _bucket_by(df, F.col("t"), cuts).groupBy(BUCKET).count().collect()}
+    assert sizes.pop(None) == 1 and len(sizes) >= 15 and max(sizes.values()) <= 1500
+    out = running(df, ["t"], [Running("n", F.lit(1).cast("long"))], rows_per_bucket=500)
+    assert [r.n for r in out.orderBy("t").collect()] == list(range(1, 10_003))
+
 
 def test_inline_sources(spark):
     from streamloom.sources.inline import from_rows, sequence
