@@ -12,8 +12,9 @@ one hub, the text with the smallest digest, never with each other: comparisons g
 with the number of texts, not with the square of a group.  Texts that are alike
 share narrow buckets and so the same hubs, through which links join them into
 groups.  Two texts can be alike though neither is like their hub, so a second pass
-takes up each bucket whose texts are still in several groups and compares them with
-one text of each, the smallest groups first.  Equal texts are one node from the start.
+takes up each bucket whose texts are still in several groups and compares every text
+with all those of other groups: first their samples, block by block, and then the
+texts of the pairs that share enough.  Equal texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +40,10 @@ BANDS, BAND_SAMPLES = 12, 4
 DEPTHS = (4, 8, 16)
 #: Samples that two texts must share to be compared: at similarity 0.8, 1 pair in 3000 shares fewer.
 SHARED_SAMPLES = 29
-#: Groups of a bucket from which the second pass takes a text to compare the bucket with; further
-#: groups meet in the narrower buckets and in those of other bands.
-SECOND_HUBS = 16
+#: Texts on each side of a block of the second pass, on average.
+BLOCK_TEXTS = 128
+#: Bytes of text pairs that are compared at once.
+COMPARED_BYTES = 1 << 24
 #: Document frequencies are kept per hash bucket; their share of all documents does not depend on corpus size.
 FREQUENCY_BUCKETS, BLOCK = 1 << 18, 1 << 12
 #: Weight that a shingle gains for each factor of ten by which it is rarer.
@@ -148,7 +151,7 @@ def _sampled(texts: DataFrame, weights) -> DataFrame:
     return texts.mapInArrow(rows, "digest binary, picks binary")
 
 
-def _buckets(sampled: DataFrame) -> DataFrame:
+def _buckets(sampled: DataFrame, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
     """One row per text, band and depth: (bucket, digest)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,9 +162,9 @@ def _buckets(sampled: DataFrame) -> DataFrame:
             out = []
             for band in range(BANDS):
                 value = np.full(n, band, dtype=_U)
-                for k in range(max(DEPTHS)):
+                for k in range(max(depths)):
                     value = mix(value * _U(0x9E3779B97F4A7C15) + picks[:, (band * BAND_SAMPLES + k) % picks.shape[1]])
-                    if k + 1 in DEPTHS:
+                    if k + 1 in depths:
                         out.append(value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(out).view(np.int64)), batch.column(0).take(pa.array(np.tile(np.arange(n), len(out))))],
@@ -172,27 +175,41 @@ def _buckets(sampled: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """Those pairs (digest, hub) whose texts have a weighted Jaccard similarity of 0.8 or more."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, tuple] = {}
-
-        def weighted(name: bytes, text: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-            if name not in known:
-                if len(known) >= 64:
-                    known.clear()
-                ids, times, _ = weighted_shingles(next(text_slices(pa.array([text.as_py()], pa.string()))))
-                known[name] = ids, times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
-            return known[name]
+    def alike(digest: pa.Array, hub: pa.Array, text: pa.Array, hub_text: pa.Array) -> np.ndarray:
+        number: dict[bytes, int] = {}
+        of = np.array([number.setdefault(x, len(number)) for x in [*digest.to_pylist(), *hub.to_pylist()]])
+        different = pa.concat_arrays([text, hub_text]).take(pa.array(np.unique(of, return_index=True)[1]))
+        found = [weighted_shingles(piece) for piece in text_slices(different)]
+        ids = np.concatenate([f[0] for f in found])
+        weight = np.concatenate([f[1] for f in found]) * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
+        sizes = np.concatenate([np.diff(f[2]) for f in found])
+        starts = np.cumsum(sizes) - sizes
+        total = np.add.reduceat(weight, starts)
+        distinct, ids = np.unique(ids, return_inverse=True)
+        of_hub = np.zeros(len(distinct))
+        own, other = of[:len(digest)], of[len(digest):]
+        keep = np.zeros(len(own), dtype=bool)
+        order = np.argsort(other, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
+            h, n = other[rows[0]], sizes[own[rows]]
+            ids_of_hub = ids[starts[h]:starts[h] + sizes[h]]
+            of_hub[ids_of_hub] = weight[starts[h]:starts[h] + sizes[h]]
+            begin = np.cumsum(n) - n
+            at = np.arange(n.sum()) + np.repeat(starts[own[rows]] - begin, n)
+            shared = np.add.reduceat(np.minimum(weight[at], of_hub[ids[at]]), begin)
+            keep[rows] = shared >= SIMILARITY * (total[own[rows]] + total[h] - shared) * (1 - 1e-6)
+            of_hub[ids_of_hub] = 0
+        return keep
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digest, hub, text, hub_text = batch.columns
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i in range(batch.num_rows):
-                (a, x), (b, y) = weighted(digest[i].as_py(), text[i]), weighted(hub[i].as_py(), hub_text[i])
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                shared = np.minimum(x, y[at])[b[at] == a].sum()
-                keep[i] = shared >= SIMILARITY * (x.sum() + y.sum() - shared) * (1 - 1e-6)
-            mask = pa.array(keep)
-            yield pa.RecordBatch.from_arrays([digest.filter(mask), hub.filter(mask)], names=["src", "dst"])
+            if not batch.num_rows:
+                continue
+            columns = [*batch.columns[:2], *(c.cast(pa.large_string()) for c in batch.columns[2:])]
+            read = np.cumsum(sum(pc.binary_length(c).to_numpy() for c in columns[2:])) // COMPARED_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), batch.num_rows]
+            mask = pa.array(np.concatenate([alike(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts, cuts[1:])]))
+            yield pa.RecordBatch.from_arrays([columns[0].filter(mask), columns[1].filter(mask)], names=["src", "dst"])
 
     hubs = texts.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text"))
     return (pairs.join(texts, "digest").join(hubs, "hub").select("digest", "hub", "text", "hub_text")
@@ -212,26 +229,87 @@ def _promising(pairs: DataFrame, sampled: DataFrame) -> DataFrame:
             .mapInArrow(rows, "digest binary, hub binary"))
 
 
-def _verified(pairs: DataFrame, sampled: DataFrame, texts: DataFrame, weights) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """Those pairs (digest, hub) that are similar, as links (src, dst)."""
-    pairs = stored(_promising(pairs.distinct(), sampled), "near_copy_pairs")
+    pairs = stored(pairs.distinct(), "near_copy_pairs")
     ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest"))).distinct()
     texts = stored(texts.join(ends, "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
     return stored(_similar(pairs, texts, weights), "near_copy_links")
 
 
-def _between_groups(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs (digest, hub) of texts that share a bucket but that ``links`` leave in different groups."""
+def _alike_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Pairs (digest, hub) of different groups in a block that share enough samples.
+
+    Rows of a block come one after the other.  Hubs of a block are compared with its other
+    rows; of two texts that are both hubs somewhere, only the one of the smaller digest is the hub.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def alike(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            if not part.num_rows:
+                return
+            block, is_hub, outside = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            digest, component = (np.array(part.column(i).to_pylist(), dtype="S16") for i in (3, 4))
+            picks = np.frombuffer(b"".join(part.column(5).to_pylist()), np.uint32).reshape(len(block), -1)
+            left, right = [], []
+            cuts = np.flatnonzero(np.diff(block)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(block)]):
+                hubs, texts = a + np.flatnonzero(is_hub[a:b]), a + np.flatnonzero(~is_hub[a:b])
+                for hub in hubs:
+                    own = texts[(component[texts] != component[hub]) & (~outside[texts] | (digest[texts] > digest[hub]))]
+                    own = own[(picks[own] == picks[hub]).sum(axis=1) >= SHARED_SAMPLES]
+                    left.append(own)
+                    right.append(np.full(len(own), hub))
+            if left:
+                yield pa.RecordBatch.from_arrays([part.column(3).take(pa.array(np.concatenate(x))) for x in (left, right)],
+                                                 names=["digest", "hub"])
+
+        open_block: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            block = batch.column(0).to_numpy()
+            last = int(np.flatnonzero(block != block[-1])[-1]) + 1 if block[0] != block[-1] else 0
+            if open_block and (last or open_block[0].column(0)[0].as_py() != block[0]):
+                yield from alike(pa.concat_batches([*open_block, batch.slice(0, last)]))
+                open_block = []
+            elif last:
+                yield from alike(batch.slice(0, last))
+            open_block.append(batch.slice(last))
+        if open_block:
+            yield from alike(pa.concat_batches(open_block))
+
+    return blocks.mapInArrow(rows, "digest binary, hub binary")
+
+
+def _between_groups(buckets: DataFrame, links: DataFrame, sampled: DataFrame) -> DataFrame:
+    """Promising pairs (digest, hub) of texts that share a bucket but that ``links`` leave in different groups.
+
+    Texts outside a bucket's largest group are its hubs; hubs and texts are dealt into
+    slices, and each pair of slices is a block, so no task gets a whole bucket.
+    """
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(ends, links).withColumnRenamed("id", "digest")
     members = stored(buckets.join(groups, "digest", "left")
                      .withColumn("component", F.coalesce("component", "digest")), "near_copy_members")
-    order = F.xxhash64("bucket", "digest")
-    one_each = members.groupBy("bucket", "component").agg(F.min_by("digest", order).alias("hub"), F.count("*").alias("n"))
-    smallest = Window.partitionBy("bucket").orderBy("n", F.xxhash64("bucket", "hub"))
-    hubs = (one_each.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= SECOND_HUBS)
-            .select("bucket", "hub", F.col("component").alias("hub_component")))
-    return (members.join(hubs, "bucket").where("component != hub_component")
+    sizes = (members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+             .where(F.col("n") > F.col("largest.n"))
+             .select("bucket", F.col("largest.component").alias("largest"),
+                     F.ceil(F.col("n") / BLOCK_TEXTS).alias("slices"),
+                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_TEXTS).alias("hub_slices")))
+    placed = stored(members.join(sizes, "bucket").join(sampled, "digest").select(
+        "bucket", "digest", "component", "picks", "slices", "hub_slices", (F.col("component") != F.col("largest")).alias("outside"),
+        F.xxhash64("digest").alias("place")), "near_copy_members")
+
+    def side(rows: DataFrame, is_hub: bool) -> DataFrame:
+        own, other = ("hub_slices", "slices") if is_hub else ("slices", "hub_slices")
+        rows = rows.select("*", F.pmod("place", own).alias("own"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
+        pair = ("own", "other") if is_hub else ("other", "own")
+        return rows.select(F.xxhash64("bucket", *(F.col(c).cast("long") for c in pair)).alias("block"),
+                           F.lit(is_hub).alias("is_hub"), "outside", "digest", "component", "picks")
+
+    blocks = side(placed, False).unionByName(side(placed.where("outside"), True))
+    return (_alike_in_blocks(blocks.repartition("block").sortWithinPartitions("block"))
             .select(F.greatest("digest", "hub").alias("digest"), F.least("digest", "hub").alias("hub")))
 
 
@@ -244,9 +322,10 @@ def _links(docs: DataFrame, text: str) -> DataFrame:
     hubs = stored(buckets.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n"))
                   .where("n > 1").select("bucket", "hub"), "near_copy_hubs")
     shared = buckets.join(hubs, "bucket")
-    to_hubs = _verified(shared.where("digest != hub").select("digest", "hub"), sampled, texts, weights)
-    missed = _between_groups(shared.select("bucket", "digest"), to_hubs)
-    return to_hubs.unionByName(_verified(missed, sampled, texts, weights))
+    to_hubs = _verified(_promising(shared.where("digest != hub").select("digest", "hub").distinct(), sampled), texts, weights)
+    # Wider buckets hold all texts of the narrower ones.
+    missed = _between_groups(_buckets(sampled, DEPTHS[:1]).join(hubs, "bucket").select("bucket", "digest"), to_hubs, sampled)
+    return to_hubs.unionByName(_verified(missed, texts, weights))
 
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
