@@ -14,14 +14,16 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b, md5
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamloom.llm.common import read_table
+from streamloom.llm.common import read_table, stored
 
 #: Elements that are never part of an article.
 DROPPED = frozenset("""head nav footer aside form script style noscript template iframe object svg canvas button select
@@ -203,74 +205,116 @@ def _steps(row: int, width: int) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(1 - bits.astype(np.int64))])
 
 
-@dataclass
-class _Run:
-    """Neighbouring pages with the same lines: copies say nothing about their site's template."""
+def _line_keys(lines: list[Line]) -> bytes:
+    """Eight bytes for each line, the same in every process."""
+    return b"".join(blake2b(f"{x.only_links:d}{x.text}".encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
+
+
+def _with_neighbours(pages: DataFrame, across: bool) -> DataFrame:
+    """Places of the lines that each page shares with the page before or after it in its site.
+
+    Without ``across``, pages of one partition are compared; the first and last of it keep their
+    keys.  With it, such pages are compared where one partition follows another.
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        own_part = TaskContext.get().partitionId()
+
+        def table(page: tuple, edge: bool) -> pa.RecordBatch:
+            site, path, digest, keys, part, shared = page
+            return pa.RecordBatch.from_pylist(
+                [{"site": site, "path": path, "page": digest, "keys": keys if edge else None, "part": part,
+                  "shared": np.array(sorted(shared), np.int32).tobytes()}], schema)
+
+        schema = pa.schema([("site", pa.string()), ("path", pa.string()), ("page", pa.binary()), ("keys", pa.binary()),
+                            ("part", pa.int32()), ("shared", pa.binary())])
+        first = True
+        for batch in batches:
+            for site, path, digest, keys, part in zip(*(c.to_pylist() for c in batch.columns)):
+                page = site, path, digest, keys, part if across else own_part, set()
+                if before is not None:
+                    if before[0] == site and (not across or before[4] != part):
+                        for i, j in common_lines(*(np.frombuffer(x[3], np.int64).tolist() for x in (before, page))):
+                            before[5].add(i)
+                            page[5].add(j)
+                    yield table(before, first)
+                    first = False
+                before = page
+        if before is not None:
+            yield table(before, True)
 
-    site: str
-    lines: list[Line]
-    keys: list[int]
-    pages: list[tuple] = field(default_factory=list)
-    shared: set[int] = field(default_factory=set)
+    return pages.select("site", "path", "page", "keys", "part").mapInArrow(
+        rows, "site string, path string, page binary, keys binary, part int, shared binary")
 
-    def main_text(self) -> str:
-        marked = any(x.in_article for x in self.lines)
-        return "\n".join(x.text for i, x in enumerate(self.lines)
-                         if (x.in_article or not marked) and not (i in self.shared and (x.only_links or not marked)))
+
+def _shared_lines(parsed: DataFrame) -> DataFrame:
+    """Places of the lines that each different page of a site shares with its neighbours: (site, page, shared)."""
+    different = (parsed.groupBy("site", "page").agg(F.min("path").alias("path"), F.first("keys").alias("keys"))
+                 .withColumn("part", F.lit(0)))
+    order = ["site", "path", "page"]
+    inside = stored(_with_neighbours(different.repartitionByRange(*order).sortWithinPartitions(*order), False), "page_lines")
+    # Two pages of each partition at most, so they fit one task.
+    edges = inside.where("keys is not null").coalesce(1).sortWithinPartitions(*order)
+    return (inside.select("site", "page", "shared").unionByName(_with_neighbours(edges, True).select("site", "page", "shared"))
+            .groupBy("site", "page").agg(F.collect_list("shared").alias("shared")))
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
     """Main text of every page; one row per row of ``pages``.
 
-    A page is compared with the pages before and after it in URL order that are not
-    its copies.  Lines are joined by a line feed; a null or empty page, or one of
-    template lines only, gives an empty text.  Pages with a null URL count as one
-    site.  Other columns are not read; an empty table gives no rows.
+    Pages of a site with the same lines are copies, which say nothing about its template:
+    they count as one page, at the first of their URLs, which is compared with the pages
+    before and after it in URL order.  Lines are joined by a line feed; a null or empty
+    page, or one of template lines only, gives an empty text.  Pages with a null URL count
+    as one site.  Other columns are not read; an empty table gives no rows.
     """
     address = F.coalesce(pages[url].cast("string"), F.lit(""))
     narrow = pages.select(
         pages[key].alias("page_id"), pages[url].alias("url"), pages[source].cast("string").alias("html"),
         F.lower(F.regexp_extract(address, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("site"),
         F.regexp_replace(address, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "").alias("path"))
-    order = ["site", "path", "page_id"]
     kinds = [narrow.schema[c].dataType.simpleString() for c in ("page_id", "url")]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = None
-        before: _Run | None = None
-
-        def table(run: _Run) -> pa.RecordBatch:
-            text = run.main_text()
-            n = len(run.pages)
-            ids, urls = zip(*run.pages)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, types[0]), pa.array(urls, types[1]), pa.array([text] * n, pa.string()),
-                 pa.array([len(text)] * n, pa.int64())], names=["page_id", "url", "text", "n_chars"])
-
+    def line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            types = batch.schema.field(0).type, batch.schema.field(1).type
-            for i in range(batch.num_rows):
-                page, address, body, site, _ = (c[i].as_py() for c in batch.columns)
-                lines = page_lines(body or "")
-                keys = [hash((x.text, x.only_links)) for x in lines]
-                if before is None or before.site != site or before.keys != keys:
-                    run = _Run(site, lines, keys)
-                    if before is not None:
-                        if before.site == site:
-                            for a, b in common_lines(before.keys, keys):
-                                before.shared.add(a)
-                                run.shared.add(b)
-                        yield table(before)
-                    before = run
-                elif len(before.pages) >= 1000:
-                    yield table(before)
-                    before.pages = []
-                before.pages.append((page, address))
-        if before is not None:
-            yield table(before)
+            keys = [_line_keys(page_lines(body.as_py() or "")) for body in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array([md5(k).digest() for k in keys], pa.binary()), pa.array(keys, pa.binary())],
+                names=["site", "path", "page", "keys"])
 
-    return narrow.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare, f"page_id {kinds[0]}, url {kinds[1]}, text string, n_chars long")
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lines that can be main text, and the place of each that goes if it is shared, else -1."""
+        for batch in batches:
+            digests, texts, places = [], [], []
+            for body in batch.column(2):
+                lines = page_lines(body.as_py() or "")
+                marked = any(x.in_article for x in lines)
+                own = [(i, x) for i, x in enumerate(lines) if x.in_article or not marked]
+                digests.append(md5(_line_keys(lines)).digest())
+                texts.append("\n".join(x.text for _, x in own))
+                places.append(np.array([i if x.only_links or not marked else -1 for i, x in own], np.int32).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], batch.column(3), pa.array(digests, pa.binary()), pa.array(texts, pa.string()),
+                 pa.array(places, pa.binary())], names=["page_id", "url", "site", "page", "text", "places"])
+
+    def without_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, places, shared in zip(*(c.to_pylist() for c in batch.columns[2:])):
+                gone = set(np.frombuffer(b"".join(shared), np.int32).tolist())
+                own = np.frombuffer(places, np.int32).tolist()
+                texts.append(text if gone.isdisjoint(own) else
+                             "\n".join(x for i, x in zip(own, text.split("\n")) if i not in gone))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                names=["page_id", "url", "text", "n_chars"])
+
+    shared = _shared_lines(narrow.select("site", "path", "html").mapInArrow(
+        line_keys, "site string, path string, page binary, keys binary"))
+    texts = narrow.select("page_id", "url", "html", "site").mapInArrow(
+        candidates, f"page_id {kinds[0]}, url {kinds[1]}, site string, page binary, text string, places binary")
+    return texts.join(shared, ["site", "page"]).select("page_id", "url", "text", "places", "shared").mapInArrow(
+        without_shared, f"page_id {kinds[0]}, url {kinds[1]}, text string, n_chars long")
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,6 +43,21 @@ def test_page_text(spark):
     assert page_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def _texts_of_plain_pages(spark, numbers):
+    page = "<html><body><div>Site name</div><div>text {}</div></body></html>"
+    pages = [(i, f"http://a.example/{i:05}", page.format(n)) for i, n in enumerate(numbers)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return [r.text for r in page_text.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_pages_are_compared_across_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert _texts_of_plain_pages(spark, range(10)) == [f"text {i}" for i in range(10)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_common_lines():
     assert page_text.common_lines([1, 2, 3, 4], [2, 9, 4]) == [(1, 0), (3, 2)]
 
