@@ -58,6 +58,10 @@ def test_pages_are_compared_across_partitions(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
+def test_all_copies_of_a_page_get_one_text(spark):
+    assert _texts_of_plain_pages(spark, [0] * 1500 + [1, 2]) == ["text 0"] * 1500 + ["text 1", "text 2"]
+
+
 def test_common_lines():
     assert page_text.common_lines([1, 2, 3, 4], [2, 9, 4]) == [(1, 0), (3, 2)]
 
