@@ -4,8 +4,9 @@ The tagger is a bidirectional LSTM over characters with a CRF on top, trained in
 numpy on windows around spans that the patterns label, some of them rewritten the
 way people write numbers and addresses by hand.  Texts are read in overlapping
 windows; a character's tag comes from the window in which it lies most central,
-so a span that crosses windows is found once.  A span must hold a digit or an @,
-so windows without either are never run; no span can come from them.
+so a span that crosses windows is found once.  A span must hold a digit, an @ or an
+at-sign written by hand before a domain, as in "name (at) host.org", so windows
+without any are never run; no span can come from them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ BATCH = 512
 MIN_SPAN = 7
 
 _TRIGGER = re.compile(r"[0-9@]")
+#: An at-sign written by hand between a name and a domain; Arrow's expressions read it too.
+_AT = r"[A-Za-z0-9](?:\s*[(\[{]\s*[Aa][Tt]\s*[)\]}]\s*|\s+[Aa][Tt]\s+)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2}"
+_AT_BY_HAND = re.compile(_AT, re.ASCII)
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -196,7 +200,8 @@ class TaggerModel:
         padded, tags, central, jobs = [], [], [], []
         for i, text in enumerate(texts):
             codes = _codes(text)
-            signs = np.flatnonzero((codes >= 48) & (codes <= 57) | (codes == 64))
+            by_hand = np.array([m.start() for m in _AT_BY_HAND.finditer(text)], dtype=np.int64)
+            signs = np.append(np.flatnonzero((codes >= 48) & (codes <= 57) | (codes == 64)), by_hand)
             # A sign's own window and those half over it see all of a span of up to half a window around it.
             cells = np.unique((signs // STEP)[:, None] + np.arange(-2, 2))
             cells = cells[(cells >= -1) & (cells * STEP < len(codes))]
@@ -234,7 +239,8 @@ class TaggerModel:
                 # A run of digits belongs to a span as a whole.
                 i, j = np.searchsorted(digits, a, "right"), np.searchsorted(digits, b)
                 a, b = int(digits[i - 1]) if i % 2 else a, int(digits[j]) if j % 2 else b
-                if b - a >= MIN_SPAN and _TRIGGER.search(text, a, b) and (not found or found[-1][2] <= a):
+                signed = _TRIGGER.search(text, a, b) or KINDS[kind] == "email" and _AT_BY_HAND.search(text, a, b)
+                if b - a >= MIN_SPAN and signed and (not found or found[-1][2] <= a):
                     found.append((kind, a, b))
             out.append(found)
         return out
@@ -335,8 +341,8 @@ def find_spans(texts: list[str], model: TaggerModel | None) -> list[tuple[list[S
 
 
 def _in_parts(column: pa.Array, model: TaggerModel | None) -> Iterator[tuple[list[int], list[str], list]]:
-    """Rows, texts and spans of those texts that hold a digit or an @, a few at a time."""
-    signs = pc.fill_null(pc.match_substring_regex(column, "[0-9@]"), False).to_numpy(zero_copy_only=False)
+    """Rows, texts and spans of those texts that hold a digit or an at-sign of any form, a few at a time."""
+    signs = pc.fill_null(pc.match_substring_regex(column, f"[0-9@]|{_AT}"), False).to_numpy(zero_copy_only=False)
     rows = np.flatnonzero(signs)
     for part in range(0, len(rows), 256):
         own = rows[part:part + 256]

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from streamloom.llm import (decontamination, harmonic_packing, jump_shards, lattice_lm, licence_scan, near_copies,
@@ -188,6 +189,17 @@ def test_personal_data_patterns(docs, empty):
     assert pii_tagger.train(empty) is None and pii_tagger.redact(empty, None).count() == 0
 
 
+def test_at_signs_written_by_hand_are_read():
+    class AllEmail(pii_tagger.TaggerModel):
+        def decode(self, codes):
+            return (codes < 129).astype(np.int64)
+
+    # Made-up addresses.
+    texts = ["ann.lee(at)host.org", "ann.lee [at] host.org", "ann.lee at mail.host.org", "we met at noon", None]
+    found = {t: spans for _, own, both in pii_tagger._in_parts(pa.array(texts), AllEmail({})) for t, (_, spans) in zip(own, both)}
+    assert found == {t: [(0, 0, len(t))] for t in texts[:3]}
+
+
 def test_tagger_gradient():
     model = pii_tagger.TaggerModel.new(3, 1)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
