@@ -34,8 +34,8 @@ HEAD_WORDS, HEAD_LENGTH = 1 << 18, 64
 DISCOUNT = 0.75
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 400_000
-#: Longest piece in bytes, and words that a lattice is computed for at once.
-PIECE_BYTES, WORDS_AT_ONCE = 12, 1 << 14
+#: Words that a lattice is computed for at once, and cells of its table of pieces.
+WORDS_AT_ONCE, TABLE_CELLS = 1 << 14, 12 << 20
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -52,6 +52,8 @@ class PieceLattice:
 
     keys: np.ndarray
     scores: np.ndarray
+    #: Lengths in bytes that pieces have, ascending; all up to the longest if not given.
+    lengths: tuple[int, ...] = tuple(range(1, 129))
 
     @classmethod
     def from_ranks(cls, path: str) -> PieceLattice:
@@ -61,13 +63,13 @@ class PieceLattice:
             for line in lines:
                 piece, rank = line.split()
                 piece = base64.b64decode(piece).strip().lower()
-                if piece and len(piece) <= PIECE_BYTES and len(piece.split()) == 1:
+                if piece and len(piece.split()) == 1:
                     pieces.setdefault(piece, int(rank))
         pieces |= {bytes([b]): pieces.get(bytes([b]), b) for b in range(256)}
         keys = np.array([_piece_key(p) for p in pieces], dtype=_U)
         order = np.argsort(keys)
         weight = 1 / (np.fromiter(pieces.values(), float) + 100)[order]
-        return cls(keys[order], np.log(np.append(weight / weight.sum() * 0.7, 0.3)))
+        return cls(keys[order], np.log(np.append(weight / weight.sum() * 0.7, 0.3)), tuple(sorted({len(p) for p in pieces})))
 
     def _edges(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Piece number of each word [word], end and length, or the number of pieces where there is none."""
@@ -75,18 +77,25 @@ class PieceLattice:
         width = int(sizes.max(initial=0))
         data = np.zeros((len(words), width), dtype=np.uint8)
         data[np.arange(width) < sizes[:, None]] = np.frombuffer(b"".join(words), np.uint8)
-        edges = np.full((min(width, PIECE_BYTES), width + 1, len(words)), len(self.keys), dtype=np.int32)
+        edges = np.full((min(width, self.lengths[-1]), width + 1, len(words)), len(self.keys), dtype=np.int32)
         total = np.zeros((len(words), width), dtype=_U)
+        longest = 0
         for k in range(len(edges)):
             total = total[:, :width - k] * _BASE + data[:, k:] + _U(1)
+            if k + 1 not in self.lengths:
+                continue
             key = mix(total)
             inside = np.arange(k, width) < sizes[:, None]
             own = key[inside]
             at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+            if not len(own):
+                continue
             found = np.full(key.shape, len(self.keys), dtype=np.int32)
             found[inside] = np.where(self.keys[at] == own, at, len(self.keys))
             edges[k, k + 1:] = found.T
-        return edges, sizes
+            if (found < len(self.keys)).any():
+                longest = k + 1
+        return edges[:longest], sizes
 
     def _forward(self, edges: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """Log probability of each prefix [end, word]."""
@@ -104,7 +113,8 @@ class PieceLattice:
         order = np.argsort(np.fromiter(map(len, words), np.int64, len(words)), kind="stable")
         start = 0
         while start < len(order):
-            size = max(1, min(WORDS_AT_ONCE, (1 << 20) // (len(words[order[start]]) + 8)))
+            length = len(words[order[start]]) + 8
+            size = max(1, min(WORDS_AT_ONCE, TABLE_CELLS // (length * max(12, min(length, self.lengths[-1])))))
             own = order[start:start + size]
             while len(own) > 1 and len(words[own[-1]]) > 2 * len(words[own[0]]) + 8:
                 own = own[:len(own) // 2]
@@ -141,7 +151,7 @@ class PieceLattice:
     def fitted(self, uses: np.ndarray, words: float) -> PieceLattice:
         """The lattice with scores from expected uses; every piece keeps a little probability."""
         weight = np.append(uses + 0.01, max(words, 1.0))
-        return PieceLattice(self.keys, np.log(weight / weight.sum()))
+        return PieceLattice(self.keys, np.log(weight / weight.sum()), self.lengths)
 
 
 def _piece_key(piece: bytes) -> int:

@@ -1,5 +1,6 @@
 """Small made-up texts with odd rows for each corpus operator, against brute force or an exact round trip."""
 
+import base64
 import math
 import os
 import zlib
@@ -75,6 +76,14 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(np.exp(lattice.score([b"", b"a", b"ab"])), want)
 
 
+def test_lattice_holds_long_pieces(tmp_path):
+    path = tmp_path / "ranks"
+    path.write_bytes(b"".join(base64.b64encode(p) + b" %d\n" % i for i, p in enumerate([b"international", b"x"])))
+    lattice = lattice_lm.PieceLattice.from_ranks(str(path))
+    whole = lattice.scores[np.flatnonzero(lattice.keys == np.uint64(lattice_lm._piece_key(b"international")))[0]]
+    assert lattice.score([b"international"])[0] >= whole + lattice.scores[-1]
+
+
 def test_likelihood(docs, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     got = lattice_lm.score_documents(docs, docs.where("doc_id = 1"), path).collect()
