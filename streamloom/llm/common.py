@@ -47,6 +47,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return materialize(df, f"{work_dir(df.sparkSession, job)}/table")
 
 
+def free_name(df: DataFrame, base: str) -> str:
+    """A column name made from ``base`` that ``df`` doesn't have in any case."""
+    taken = {c.lower() for c in df.columns}
+    while base in taken:
+        base += "_"
+    return base
+
+
 def id_remainder(id_column: Column, divisor: int) -> Column:
     """crc32 of the id's text modulo ``divisor``; a null id counts as the empty text."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % divisor
