@@ -1,7 +1,8 @@
 """Corpus preparation: stages that turn raw documents into packed training sequences.
 
 Each stage takes what the one before kept, is written as a table and read again,
-so a lost executor repeats a stage's part and not the whole run.
+so a lost executor repeats a stage's part and not the whole run.  Null texts count as
+empty and repeated rows as copies; a table without rows gives no sequences.
 """
 
 from __future__ import annotations
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamloom.llm import decontamination, harmonic_packing, near_copies, pii_tagger, quality_classifier
-from streamloom.llm.common import read_table, stored
+from streamloom.llm.common import free_name, read_table, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from a bounded sample of the labelled ones."""
-    model = quality_classifier.train(docs, read_table(spark, base_dir, "labels"))
-    return quality_classifier.score(docs, model, into="_score").where("_score >= 0.5").drop("_score")
+    model, score = quality_classifier.train(docs, read_table(spark, base_dir, "labels")), free_name(docs, "score")
+    return quality_classifier.score(docs, model, into=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -12,9 +12,10 @@ one hub, the text with the smallest digest, never with each other: comparisons g
 with the number of texts, not with the square of a group.  Texts that are alike
 share narrow buckets and so the same hubs, through which links join them into
 groups.  Two texts can be alike though neither is like their hub, so a second pass
-takes up each bucket whose texts are still in several groups and compares every text
-with all those of other groups: first their samples, block by block, and then the
-texts of the pairs that share enough.  Equal texts are one node from the start.
+takes up each bucket whose texts are still in several groups.  Its texts are sent to one
+task, or to one for each pair of slices of a large bucket, which compares texts of
+different groups there and joins their groups at the first similar pair.  So the rows
+sent grow with the texts, not with their pairs.  Equal texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -26,11 +27,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from streamloom.llm.common import TextSlice, find_words, mix, read_table, shingle_hashes, stored, text_slices
+from streamloom.llm.common import TextSlice, find_words, free_name, mix, read_table, shingle_hashes, stored, text_slices
 from streamloom.plans.components import connected_components
 
 SIMILARITY = 0.8
@@ -38,10 +38,10 @@ SIMILARITY = 0.8
 BANDS, BAND_SAMPLES = 12, 4
 #: Samples that the nested buckets of a band agree on; further ones are those of the next bands.
 DEPTHS = (4, 8, 16)
-#: Samples that two texts must share to be compared: at similarity 0.8, 1 pair in 3000 shares fewer.
+#: Samples that a text must share with a hub to be compared with it in the first pass; the second one asks for none.
 SHARED_SAMPLES = 29
-#: Texts on each side of a block of the second pass, on average.
-BLOCK_TEXTS = 128
+#: Bytes and number of the texts in a slice of a bucket in the second pass, on average.
+SLICE_TEXT_BYTES, SLICE_TEXTS = 1 << 22, 2048
 #: Bytes of text pairs that are compared at once.
 COMPARED_BYTES = 1 << 24
 #: Document frequencies are kept per hash bucket; their share of all documents does not depend on corpus size.
@@ -130,13 +130,12 @@ def document_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
     return (1 + RARITY * np.log10(total / np.clip(found, 1, total))).astype(np.float32)
 
 
-def _with_digest(docs: DataFrame, text: str) -> DataFrame:
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    return docs.withColumn("_digest", F.unhex(F.md5(body)))
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit(""))))
 
 
 def _sampled(texts: DataFrame, weights) -> DataFrame:
-    """Samples of each text that has words: (digest, picks)."""
+    """Samples and length of each text that has words: (digest, picks, bytes)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in text_slices(batch.column(1)):
@@ -146,9 +145,10 @@ def _sampled(texts: DataFrame, weights) -> DataFrame:
                     weight = times * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
                     picks = samples(ids, weight, np.append(bounds[full], bounds[-1])).T
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(full + piece.first)),
-                                                      pa.array([p.tobytes() for p in picks])], names=["digest", "picks"])
+                                                      pa.array([p.tobytes() for p in picks]), pa.array(np.diff(piece.offsets)[full])],
+                                                     names=["digest", "picks", "bytes"])
 
-    return texts.mapInArrow(rows, "digest binary, picks binary")
+    return texts.mapInArrow(rows, "digest binary, picks binary, bytes long")
 
 
 def _buckets(sampled: DataFrame, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
@@ -178,27 +178,12 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     def alike(digest: pa.Array, hub: pa.Array, text: pa.Array, hub_text: pa.Array) -> np.ndarray:
         number: dict[bytes, int] = {}
         of = np.array([number.setdefault(x, len(number)) for x in [*digest.to_pylist(), *hub.to_pylist()]])
-        different = pa.concat_arrays([text, hub_text]).take(pa.array(np.unique(of, return_index=True)[1]))
-        found = [weighted_shingles(piece) for piece in text_slices(different)]
-        ids = np.concatenate([f[0] for f in found])
-        weight = np.concatenate([f[1] for f in found]) * weights.value[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
-        sizes = np.concatenate([np.diff(f[2]) for f in found])
-        starts = np.cumsum(sizes) - sizes
-        total = np.add.reduceat(weight, starts)
-        distinct, ids = np.unique(ids, return_inverse=True)
-        of_hub = np.zeros(len(distinct))
+        shingles = _Shingles(pa.concat_arrays([text, hub_text]).take(pa.array(np.unique(of, return_index=True)[1])), weights.value)
         own, other = of[:len(digest)], of[len(digest):]
         keep = np.zeros(len(own), dtype=bool)
         order = np.argsort(other, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
-            h, n = other[rows[0]], sizes[own[rows]]
-            ids_of_hub = ids[starts[h]:starts[h] + sizes[h]]
-            of_hub[ids_of_hub] = weight[starts[h]:starts[h] + sizes[h]]
-            begin = np.cumsum(n) - n
-            at = np.arange(n.sum()) + np.repeat(starts[own[rows]] - begin, n)
-            shared = np.add.reduceat(np.minimum(weight[at], of_hub[ids[at]]), begin)
-            keep[rows] = shared >= SIMILARITY * (total[own[rows]] + total[h] - shared) * (1 - 1e-6)
-            of_hub[ids_of_hub] = 0
+            keep[rows] = shingles.alike(other[rows[0]], own[rows])
         return keep
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,99 +209,123 @@ def _promising(pairs: DataFrame, sampled: DataFrame) -> DataFrame:
                 a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in batch.columns[2:])
                 yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= SHARED_SAMPLES))
 
+    sampled = sampled.select("digest", "picks")
     hubs = sampled.select(F.col("digest").alias("hub"), F.col("picks").alias("hub_picks"))
     return (pairs.join(sampled, "digest").join(hubs, "hub").select("digest", "hub", "picks", "hub_picks")
             .mapInArrow(rows, "digest binary, hub binary"))
 
 
+def _texts_of(digests: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row (digest, text) for each of ``digests``."""
+    return stored(texts.join(digests.distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
     """Those pairs (digest, hub) that are similar, as links (src, dst)."""
     pairs = stored(pairs.distinct(), "near_copy_pairs")
-    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest"))).distinct()
-    texts = stored(texts.join(ends, "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
-    return stored(_similar(pairs, texts, weights), "near_copy_links")
+    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest")))
+    return stored(_similar(pairs, _texts_of(ends, texts), weights), "near_copy_links")
 
 
-def _alike_in_blocks(blocks: DataFrame) -> DataFrame:
-    """Pairs (digest, hub) of different groups in a block that share enough samples.
+class _Shingles:
+    """Weighted shingles of many texts, numbered so that one text can be compared with many at once."""
 
-    Rows of a block come one after the other.  Hubs of a block are compared with its other
-    rows; of two texts that are both hubs somewhere, only the one of the smaller digest is the hub.
+    def __init__(self, texts: pa.Array, weights: np.ndarray):
+        found = [weighted_shingles(piece) for piece in text_slices(texts)]
+        ids = np.concatenate([f[0] for f in found])
+        self.weight = np.concatenate([f[1] for f in found]) * weights[(ids % _U(FREQUENCY_BUCKETS)).astype(np.int64)]
+        self.sizes = np.concatenate([np.diff(f[2]) for f in found])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.total = np.add.reduceat(self.weight, self.starts)
+        distinct, self.ids = np.unique(ids, return_inverse=True)
+        self.of_one = np.zeros(len(distinct))
+
+    def alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Whether each of ``others`` has a weighted Jaccard similarity of 0.8 or more with ``one``."""
+        own = slice(self.starts[one], self.starts[one] + self.sizes[one])
+        self.of_one[self.ids[own]] = self.weight[own]
+        sizes = self.sizes[others]
+        begin = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[others] - begin, sizes)
+        shared = np.add.reduceat(np.minimum(self.weight[at], self.of_one[self.ids[at]]), begin)
+        self.of_one[self.ids[own]] = 0
+        return shared >= SIMILARITY * (self.total[others] + self.total[one] - shared) * (1 - 1e-6)
+
+
+def _joining(blocks: DataFrame, weights) -> DataFrame:
+    """Links (src, dst) that join groups within blocks of texts; rows of a block come one after the other.
+
+    Every text outside its bucket's largest group is compared with all texts that are in other groups by then.
     """
+    def links(part: pa.RecordBatch) -> list[tuple[int, int]]:
+        block, side, outside = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        group = np.unique(np.array(part.column(4).to_pylist(), dtype="S16"), return_inverse=True)[1]
+        shingles, found = _Shingles(part.column(5), weights.value), []
+        cuts = np.flatnonzero(np.diff(block)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(block)]):
+            own, total = group[a:b], shingles.total[a:b]
+            for one in np.flatnonzero(outside[a:b]):
+                near = ((own != own[one]) & ((side[a] == 0) | (side[a:b] != side[a + one]))
+                        & (total >= SIMILARITY * total[one] * (1 - 1e-6)) & (total[one] >= SIMILARITY * total * (1 - 1e-6)))
+                others = np.flatnonzero(near)
+                if len(others):
+                    others = others[shingles.alike(a + one, a + others)]
+                    joined, first = np.unique(own[others], return_index=True)
+                    found += [(a + other, a + one) for other in others[first]]
+                    own[np.isin(own, joined)] = own[one]
+        return found
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def alike(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            if not part.num_rows:
-                return
-            block, is_hub, outside = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-            digest, component = (np.array(part.column(i).to_pylist(), dtype="S16") for i in (3, 4))
-            picks = np.frombuffer(b"".join(part.column(5).to_pylist()), np.uint32).reshape(len(block), -1)
-            left, right = [], []
-            cuts = np.flatnonzero(np.diff(block)) + 1
-            for a, b in zip([0, *cuts], [*cuts, len(block)]):
-                hubs, texts = a + np.flatnonzero(is_hub[a:b]), a + np.flatnonzero(~is_hub[a:b])
-                for hub in hubs:
-                    own = texts[(component[texts] != component[hub]) & (~outside[texts] | (digest[texts] > digest[hub]))]
-                    own = own[(picks[own] == picks[hub]).sum(axis=1) >= SHARED_SAMPLES]
-                    left.append(own)
-                    right.append(np.full(len(own), hub))
-            if left:
-                yield pa.RecordBatch.from_arrays([part.column(3).take(pa.array(np.concatenate(x))) for x in (left, right)],
-                                                 names=["digest", "hub"])
-
-        open_block: list[pa.RecordBatch] = []
+        waiting: list[pa.RecordBatch] = []
+        size = 0
+
+        def made(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            part = pa.concat_batches(parts)
+            ends = zip(*links(part)) if part.num_rows else ()
+            src, dst = ([part.column(3).take(pa.array(x)) for x in ends] or [pa.array([], pa.binary())] * 2)
+            return pa.RecordBatch.from_arrays([src, dst], names=["src", "dst"])
+
         for batch in batches:
-            if not batch.num_rows:
-                continue
             block = batch.column(0).to_numpy()
-            last = int(np.flatnonzero(block != block[-1])[-1]) + 1 if block[0] != block[-1] else 0
-            if open_block and (last or open_block[0].column(0)[0].as_py() != block[0]):
-                yield from alike(pa.concat_batches([*open_block, batch.slice(0, last)]))
-                open_block = []
-            elif last:
-                yield from alike(batch.slice(0, last))
-            open_block.append(batch.slice(last))
-        if open_block:
-            yield from alike(pa.concat_batches(open_block))
-
-    return blocks.mapInArrow(rows, "digest binary, hub binary")
+            cuts = np.flatnonzero(np.diff(block)) + 1
+            for a, b in zip([0, *cuts], [*cuts, len(block)] if len(block) else []):
+                if size >= COMPARED_BYTES // 4 and waiting[-1].column(0)[-1].as_py() != block[a]:
+                    yield made(waiting)
+                    waiting, size = [], 0
+                waiting.append(batch.slice(a, b - a))
+                size += pc.sum(pc.binary_length(waiting[-1].column(5))).as_py() or 0
+        if waiting:
+            yield made(waiting)
 
+    return blocks.mapInArrow(rows, "src binary, dst binary")
 
-def _between_groups(buckets: DataFrame, links: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Promising pairs (digest, hub) of texts that share a bucket but that ``links`` leave in different groups.
 
-    Texts outside a bucket's largest group are its hubs; hubs and texts are dealt into
-    slices, and each pair of slices is a block, so no task gets a whole bucket.
-    """
+def _between_groups(buckets: DataFrame, links: DataFrame, sampled: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """Links (src, dst) between texts that share a bucket but that ``links`` leave in different groups."""
     ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(ends, links).withColumnRenamed("id", "digest")
-    members = stored(buckets.join(groups, "digest", "left")
+    members = stored(buckets.join(groups, "digest", "left").join(sampled.select("digest", "bytes"), "digest")
                      .withColumn("component", F.coalesce("component", "digest")), "near_copy_members")
-    sizes = (members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"))
+    sizes = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).groupBy("bucket")
+             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
              .where(F.col("n") > F.col("largest.n"))
              .select("bucket", F.col("largest.component").alias("largest"),
-                     F.ceil(F.col("n") / BLOCK_TEXTS).alias("slices"),
-                     F.ceil((F.col("n") - F.col("largest.n")) / BLOCK_TEXTS).alias("hub_slices")))
-    placed = stored(members.join(sizes, "bucket").join(sampled, "digest").select(
-        "bucket", "digest", "component", "picks", "slices", "hub_slices", (F.col("component") != F.col("largest")).alias("outside"),
-        F.xxhash64("digest").alias("place")), "near_copy_members")
-
-    def side(rows: DataFrame, is_hub: bool) -> DataFrame:
-        own, other = ("hub_slices", "slices") if is_hub else ("slices", "hub_slices")
-        rows = rows.select("*", F.pmod("place", own).alias("own"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"))
-        pair = ("own", "other") if is_hub else ("other", "own")
-        return rows.select(F.xxhash64("bucket", *(F.col(c).cast("long") for c in pair)).alias("block"),
-                           F.lit(is_hub).alias("is_hub"), "outside", "digest", "component", "picks")
-
-    blocks = side(placed, False).unionByName(side(placed.where("outside"), True))
-    return (_alike_in_blocks(blocks.repartition("block").sortWithinPartitions("block"))
-            .select(F.greatest("digest", "hub").alias("digest"), F.least("digest", "hub").alias("hub")))
+                     F.ceil(F.greatest(F.col("bytes") / SLICE_TEXT_BYTES, F.col("n") / SLICE_TEXTS)).alias("slices")))
+    own, other = F.pmod(F.xxhash64("digest"), "slices"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    placed = (members.join(sizes, "bucket").select("*", own.alias("own"), other.alias("other"))
+              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+                      F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
+                      (F.col("component") != F.col("largest")).alias("outside"), "digest", "component"))
+    placed = stored(placed, "near_copy_members")
+    needed = _texts_of(placed.select("digest"), texts)
+    blocks = placed.join(needed, "digest").select("block", "side", "outside", "digest", "component", "text")
+    return stored(_joining(blocks.repartition("block").sortWithinPartitions("block"), weights), "near_copy_links")
 
 
 def _links(docs: DataFrame, text: str) -> DataFrame:
     """Verified links between different texts: (src, dst) digests."""
     weights = docs.sparkSession.sparkContext.broadcast(document_weights(docs, text))
-    texts = _with_digest(docs, text).select(F.col("_digest").alias("digest"), F.col(text).cast("string").alias("text"))
+    texts = docs.select(_digest(text).alias("digest"), F.col(text).cast("string").alias("text"))
     sampled = stored(_sampled(texts, weights).dropDuplicates(["digest"]), "near_copy_samples")
     buckets = _buckets(sampled)
     hubs = stored(buckets.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n"))
@@ -324,14 +333,14 @@ def _links(docs: DataFrame, text: str) -> DataFrame:
     shared = buckets.join(hubs, "bucket")
     to_hubs = _verified(_promising(shared.where("digest != hub").select("digest", "hub").distinct(), sampled), texts, weights)
     # Wider buckets hold all texts of the narrower ones.
-    missed = _between_groups(_buckets(sampled, DEPTHS[:1]).join(hubs, "bucket").select("bucket", "digest"), to_hubs, sampled)
-    return to_hubs.unionByName(_verified(missed, texts, weights))
+    wide = _buckets(sampled, DEPTHS[:1]).join(hubs, "bucket").select("bucket", "digest")
+    return to_hubs.unionByName(_between_groups(wide, to_hubs, sampled, texts, weights))
 
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per different text: its digest, its smallest id and row count, and its group's."""
-    narrow = _with_digest(docs, text).groupBy("_digest").agg(F.min(key).alias("own_id"), F.count("*").alias("own_rows"))
-    nodes = stored(narrow.withColumnRenamed("_digest", "id"), "near_copy_nodes")
+    rows = docs.select(_digest(text).alias("id"), F.col(key).alias("own_id"))
+    nodes = stored(rows.groupBy("id").agg(F.min("own_id").alias("own_id"), F.count("*").alias("own_rows")), "near_copy_nodes")
     labelled = stored(nodes.join(connected_components(nodes.select("id"), _links(docs, text)), "id"), "near_copy_nodes")
     groups = stored(labelled.groupBy("component").agg(
         F.min("own_id").alias("group_id"), F.sum("own_rows").alias("group_rows"), F.count("*").alias("group_texts"),
@@ -349,16 +358,17 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     no rows.
     """
     groups = _groups(docs, key, text).select(
-        F.col("id").alias("_digest"), "group_id", F.lower(F.hex("component")).alias("class_id"), "group_rows", "group_texts")
-    rows = _with_digest(docs, text).select(F.col(key).alias("doc_id"), "_digest")
-    return rows.join(groups, "_digest").drop("_digest")
+        F.col("id").alias("digest"), "group_id", F.lower(F.hex("component")).alias("class_id"), "group_rows", "group_texts")
+    rows = docs.select(F.col(key).alias("doc_id"), _digest(text).alias("digest"))
+    return rows.join(groups, "digest").drop("digest")
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group, with all its columns: that of the smallest id."""
-    keepers = _groups(docs, key, text).where("id = keeper").select(F.col("id").alias("_digest"), F.col("own_id").alias("_own"))
-    first = _with_digest(docs, text).join(keepers, "_digest").where(F.col(key).eqNullSafe(F.col("_own")))
-    return first.dropDuplicates(["_digest"]).select(*docs.columns)
+    """One row of each group, with all its columns: that of the smallest id, or any of several such rows."""
+    digest, own = free_name(docs, "digest"), free_name(docs, "own_id")
+    keepers = _groups(docs, key, text).where("id = keeper").select(F.col("id").alias(digest), F.col("own_id").alias(own))
+    first = docs.withColumn(digest, _digest(text)).join(keepers, digest).where(F.col(key).eqNullSafe(F.col(own)))
+    return first.dropDuplicates([digest]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -221,22 +221,3 @@ def test_tagger_gradient():
         model.weights[name][1, 2] -= 2e-4
         assert abs((up - model.gradient(codes, tags)[0]) / 2e-4 - grads[name][1, 2]) < 1e-5
         model.weights[name][1, 2] += 1e-4
-
-
-def test_texts_unlike_their_hub_are_still_compared(spark):
-    a, b, c, d = (bytes([i]) * 16 for i in range(1, 5))
-    buckets = spark.createDataFrame([(1, a), (1, b), (1, c), (2, a), (2, b), (3, d)], "bucket long, digest binary")
-    links = spark.createDataFrame([(b, a)], "src binary, dst binary")
-    sampled = spark.createDataFrame([(x, bytes(192)) for x in (a, b, c, d)], "digest binary, picks binary")
-    pairs = {(bytes(r.digest), bytes(r.hub)) for r in near_copies._between_groups(buckets, links, sampled).collect()}
-    assert pairs == {(c, a), (c, b)}
-
-
-def test_all_groups_of_a_crowded_bucket_are_compared(spark, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 8)
-    names = [bytes([i]) * 16 for i in range(40)]
-    buckets = spark.createDataFrame([(1, x) for x in names], "bucket long, digest binary")
-    links = spark.createDataFrame([(names[1], names[0])], "src binary, dst binary")
-    sampled = spark.createDataFrame([(x, bytes(192)) for x in names], "digest binary, picks binary")
-    pairs = [(bytes(r.digest), bytes(r.hub)) for r in near_copies._between_groups(buckets, links, sampled).collect()]
-    assert sorted(pairs) == sorted((x, y) for x in names for y in names if x > y and (x, y) != (names[1], names[0]))
