@@ -9,6 +9,8 @@ same input twice leaves the same contents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,18 @@ def read_store(spark: SparkSession, key: str, *, folder: str | None = None,
     if not versions:
         raise FileNotFoundError(f"no store versions under {folder}")
     return spark.read.parquet(f"{folder}/{versions[-1]}")
+
+
+def write_changes(rows: DataFrame, key: str, order: Sequence[str], folder: str, part: int) -> None:
+    """Add one part's changes to a store that keeps the row of the largest ``order`` for each key.
+
+    Only the part's own latest rows are written, so the cost follows the changes and not the store.  Writing a part
+    again replaces it, and the order of parts doesn't matter.
+    """
+    newest = latest_per_key(rows, key, F.struct(*order))
+    newest.write.mode("overwrite").parquet(f"{folder}/changes/part={part:09d}")
+
+
+def read_latest(spark: SparkSession, key: str, order: Sequence[str], folder: str) -> DataFrame:
+    """The current row of each key of a store written by :func:`write_changes`."""
+    return latest_per_key(spark.read.parquet(f"{folder}/changes").drop("part"), key, F.struct(*order))

@@ -204,6 +204,50 @@ def bounded_history_stream(events: DataFrame, key: str, order: Sequence[str], pa
             .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
+def expiring_history_stream(events: DataFrame, key: str, ts: str, order: Sequence[str], payload: Sequence[str],
+                            keep_for: str = "1 hour", delay: str = "10 minutes", name: str = "history") -> DataFrame:
+    """Running list per key whose entries expire ``keep_for`` after their ``ts``, kept in state across micro-batches.
+
+    One output row per input row: the ``payload`` of the key's rows up to and including it that are younger than
+    ``keep_for`` at its ``ts``, oldest first, and their number.  Every key has a state value of its own, so a
+    micro-batch reads and writes only the keys it holds.  Expired entries leave the state with the key's next
+    rows, or as a whole once the watermark says that no more will come in time.  Rows must arrive by ``ts`` up to
+    ``delay``; a row later than that is dropped.
+    """
+    fields = {f.name: f for f in events.schema.fields}
+    item_type = T.StructType([fields[c] for c in payload])
+    out_schema = T.StructType([fields["event_id"], fields[key], fields[ts], T.StructField(name, T.ArrayType(item_type)),
+                               T.StructField(f"{name}_size", T.LongType())])
+    state_schema = T.StructType([T.StructField("times", T.ArrayType(T.LongType())), T.StructField("items", T.ArrayType(item_type))])
+    order, payload, lifetime = list(order), list(payload), pd.Timedelta(keep_for) // pd.Timedelta("1us")
+    integral = {c for c in payload if isinstance(fields[c].dataType, T.IntegralType)}
+
+    def values(column: pd.Series) -> list:
+        """Plain Python values: pandas turns a column of whole numbers with nulls into floats."""
+        return [None if pd.isna(v) else int(v) if column.name in integral else v for v in column.tolist()]
+
+    def fold(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        times, items = ([list(x) for x in state.get] if state.exists else ([], []))
+        items = [tuple(i) for i in items]
+        start, lists = 0, []
+        for now, item in zip(pdf[ts].astype("datetime64[us]").astype("int64").tolist(), zip(*(values(pdf[c]) for c in payload))):
+            times.append(now)
+            items.append(item)
+            while now - times[start] >= lifetime:
+                start += 1
+            lists.append(items[start:])
+        state.update((times[start:], items[start:]))
+        state.setTimeoutTimestamp(max((times[-1] + lifetime) // 1000, state.getCurrentWatermarkMs()) + 1)
+        yield pd.DataFrame({"event_id": pdf["event_id"], key: group[0], ts: pdf[ts], name: lists, f"{name}_size": [len(x) for x in lists]})
+
+    return (events.where(F.col(key).isNotNull()).withWatermark(ts, delay).groupBy(key)
+            .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout))
+
+
 def count_trigger_stream(events: DataFrame, ts: str, size: str, n: int, order: Sequence[str], delay: str,
                          purge: bool = False, value: str | None = None) -> DataFrame:
     """Count triggers over tumbling windows of ``ts`` as a stateful streaming job.
@@ -401,6 +445,17 @@ def stamp_ingest_time(events: DataFrame, name: str = "ingest_ts") -> DataFrame:
     return events.withColumn(name, F.current_timestamp())
 
 
+def processing_time_counts(events: DataFrame, size: str) -> DataFrame:
+    """Rows taken in during each ``size`` of the job's own clock, for update mode.
+
+    A window may span micro-batches: each one reports its count so far, and the last report of a window is its
+    count.  The clock's time is saved with a micro-batch, so repeating one puts its rows into the same window.
+    """
+    stamped = stamp_ingest_time(events).withWatermark("ingest_ts", "0 seconds")
+    counts = stamped.groupBy(F.window("ingest_ts", size).alias("w")).agg(F.count(F.lit(1)).alias("events"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
+
+
 def read_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
     """The state rows a stateful streaming query saved in its checkpoint, for inspection."""
     return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)

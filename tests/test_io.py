@@ -113,3 +113,43 @@ def test_line_socket_sink(spark, sf):
     got = rows_of(J.line_socket_sink(spark, sf))
     want = Counter((r["value"],) for r in _table(sf, "text_lines"))
     assert got == want
+
+
+def test_repeated_tasks_and_loads_insert_once(spark):
+    from streamloom.sinks import jdbc
+
+    url = "jdbc:derby:memory:repeated_loads;create=true"
+    rows = spark.createDataFrame([(1, "Ann", 5), (2, "Ann", 5), (3, None, None)], "id long, name string, age int")
+    more = spark.createDataFrame([(1, "Ann", 5)], "id long, name string, age int")
+    assert jdbc.append_once(more, url, "people", "first", ["id"], J.PEOPLE_COLUMNS)
+    # What a task leaves behind that is lost after its commit and run again.
+    jdbc.stage_rows(rows.where("id < 3"), url, "people", "second", ["id"], J.PEOPLE_COLUMNS)
+    assert jdbc.append_once(rows, url, "people", "second", ["id"], J.PEOPLE_COLUMNS)
+    assert not jdbc.append_once(rows, url, "people", "second", ["id"], J.PEOPLE_COLUMNS)
+    assert rows_of(J.read_people(spark, url)) == Counter({("Ann", 5): 3, (None, None): 1})
+    assert jdbc.read_rows(spark, url, "people_staging").count() == 0
+
+
+def test_failed_load_can_be_repeated(spark):
+    from streamloom.sinks import jdbc
+
+    url = "jdbc:derby:memory:failed_load;create=true"
+    bad = spark.range(3).selectExpr("id", "'x' as name", "if(id = 2, raise_error('lost'), 1) as age")
+    with pytest.raises(Exception, match="lost"):
+        jdbc.append_once(bad, url, "people", "only", ["id"], J.PEOPLE_COLUMNS)
+    assert J.read_people(spark, url).count() == 0
+    good = spark.range(3).selectExpr("id", "'x' as name", "1 as age")
+    assert jdbc.append_once(good, url, "people", "only", ["id"], J.PEOPLE_COLUMNS)
+    assert rows_of(J.read_people(spark, url)) == Counter({("x", 1): 3})
+
+
+def test_store_of_changes_keeps_the_latest(spark, tmp_path):
+    from streamloom.sinks import keyed_store
+
+    def write(part, rows):
+        keyed_store.write_changes(spark.createDataFrame(rows, "name string, age int, at long"), "name", ["at"], str(tmp_path), part)
+
+    write(1, [("a", 1, 10), ("b", 2, 11)])
+    write(2, [("a", 3, 9), ("c", None, 12)])
+    write(1, [("a", 1, 10), ("b", 2, 11)])
+    assert rows_of(keyed_store.read_latest(spark, "name", ["at"], str(tmp_path))) == Counter([("a", 1, 10), ("b", 2, 11), ("c", None, 12)])
