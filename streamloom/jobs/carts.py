@@ -7,7 +7,9 @@ plain SQL over the stored tables, as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamloom import schemas as S
@@ -610,3 +612,52 @@ SELECT user_id, make_timestamp(min(epoch_us(ts))) AS session_start,
        count(*) FILTER (WHERE v = 1 AND product IS NOT NULL AND ts < last_add) AS converted_views
 FROM g GROUP BY user_id, sid
 """
+
+
+def known_user(user: str) -> Column:
+    """A user id without surrounding spaces and with A to Z in lower case; null if nothing is left."""
+    plain = F.translate(F.trim(F.col(user)), string.ascii_uppercase, string.ascii_lowercase)
+    return F.nullif(plain, F.lit(""))
+
+
+def open_carts(spark: SparkSession, base_dir: str, **prefix_kw) -> DataFrame:
+    """What every user's cart still holds after all adds and removes, and since when.
+
+    Events of a user and product are taken by time, then id, each once.  A
+    remove takes out at most what is there.  The units left are a running sum
+    less its lowest value below 0 so far, so they come from two prefix scans
+    and a user with very many events is spread over many tasks.
+    """
+    signed = (F.when(F.col("event_type") == S.CART_ADD, F.col("quantity").cast("long"))
+              .when(F.col("event_type") == S.CART_REMOVE, -F.col("quantity").cast("long")))
+    product = F.nullif(F.substring_index("sku", "_", -1), F.lit(""))
+    events = (_carts(spark, base_dir).where("quantity > 0").dropDuplicates(["event_id"])
+              .select("event_id", "ts", known_user("user_id").alias("user_id"), product.alias("product"), signed.alias("change"))
+              .where("user_id is not null and product is not null and change is not null"))
+    order, keys = ["ts", "event_id"], ["user_id", "product"]
+    summed = running(events, order, [Running("total", F.col("change"))], keys=keys, **prefix_kw)
+    lowest = running(summed, order, [Running("low", F.col("total"), how="min"),
+                                     Running("low_before", F.col("total"), how="min", include_current=False)], keys=keys, **prefix_kw)
+    units = F.col("total") - F.least(F.lit(0), "low")
+    before = F.col("total") - F.col("change") - F.least(F.lit(0), F.coalesce("low_before", F.lit(0)))
+    return (lowest.groupBy(*keys)
+            .agg(F.max_by(units, F.struct(*order)).alias("units"),
+                 F.max(F.when((before == 0) & (units > 0), F.col("ts"))).alias("since_ts"), F.max("ts").alias("last_ts"))
+            .where("units > 0"))
+
+
+OPEN_CARTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, make_timestamp(epoch_us(ts)) AS ts,
+         translate(trim(user_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS user_id,
+         split_part(sku, '_', -1) AS product,
+         CASE event_type WHEN 'AddToShoppingCartEvent' THEN quantity WHEN 'RemovedFromShoppingCartEvent' THEN -quantity END AS change
+  FROM cart_events WHERE quantity > 0),
+t AS (SELECT *, sum(change) OVER (PARTITION BY user_id, product ORDER BY ts, event_id) AS total FROM e
+      WHERE user_id <> '' AND product <> '' AND change IS NOT NULL),
+u AS (SELECT *, total - least(0, min(total) OVER (PARTITION BY user_id, product ORDER BY ts, event_id)) AS units FROM t),
+p AS (SELECT *, lag(units, 1, 0) OVER (PARTITION BY user_id, product ORDER BY ts, event_id) AS before FROM u)
+SELECT user_id, product, arg_max(units, (ts, event_id))::BIGINT AS units, max(ts) FILTER (WHERE before = 0 AND units > 0) AS since_ts,
+       max(ts) AS last_ts
+FROM p GROUP BY user_id, product HAVING arg_max(units, (ts, event_id)) > 0
+"""

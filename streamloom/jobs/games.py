@@ -16,6 +16,7 @@ from streamloom.functions.entities import entity_id
 from streamloom.functions.time import epoch_millis, iso_millis_text, millis_between
 from streamloom.operators import games as G
 from streamloom.operators.windows import busiest_window, count_where, global_count_window, windowed
+from streamloom.plans.prefix import Running, running
 from streamloom.plans.sessions import sessions
 from streamloom.sources.tables import read_table
 
@@ -309,3 +310,51 @@ def server_events_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
     out = work_dir(spark, "server_events_ingest")
     return write_validated(spark, _server(spark, base_dir), G.server_event_problems(), out, key="event_id")
+
+
+def region_peak_load(spark: SparkSession, base_dir: str, **prefix_kw) -> DataFrame:
+    """The most games, and the most players in games, at one moment of each hour in each region.
+
+    A game runs from its first start to its first finish and has the region
+    and players of its first start.  Its time is cut at hours, so every hour
+    of a region is swept on its own: starts and finishes of one instant are
+    added up, and a running sum over the instants gives the load.  Hours in
+    which a game runs but none starts or finishes are kept too.
+    """
+    events = _server(spark, base_dir).where("game_id is not null")
+    started, finished = F.col("event_type") == S.GAME_STARTED, F.col("event_type") == S.GAME_FINISHED
+    players = F.coalesce(F.size(F.array_distinct(F.array_compact("player_ids"))), F.lit(0)).cast("long")
+    first = F.min_by(F.struct("region_id", players.alias("players")), F.when(started, F.struct("ts", "event_id")))
+    games = (events.where(started | finished).groupBy("game_id")
+             .agg(first.alias("game"), F.min(F.when(started, F.col("ts"))).alias("start"), F.min(F.when(finished, F.col("ts"))).alias("end"))
+             .where(F.col("start") < F.col("end")).select("game.*", "start", "end"))
+    hour = F.expr("INTERVAL 1 HOUR")
+    last = F.date_trunc("hour", F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    hours = games.withColumn("hour_start", F.explode(F.sequence(F.date_trunc("hour", "start"), last, hour)))
+    begins = hours.select("region_id", "hour_start", F.greatest("start", "hour_start").alias("ts"), F.lit(1).alias("games"), "players")
+    ends = (hours.where(F.col("end") < F.col("hour_start") + hour)
+            .select("region_id", "hour_start", F.col("end").alias("ts"), F.lit(-1).alias("games"), (-F.col("players")).alias("players")))
+    # Keys of a scan can't be null, so the region is scanned as an array that may hold null.
+    changes = (begins.unionByName(ends).groupBy(F.array("region_id").alias("region"), "hour_start", "ts")
+               .agg(F.sum("games").alias("games"), F.sum("players").alias("players")))
+    load = running(changes, ["ts"], [Running("running_games", F.col("games")), Running("running_players", F.col("players"))],
+                   keys=["region", "hour_start"], **prefix_kw)
+    peak = load.groupBy("region", "hour_start").agg(
+        F.max("running_games").alias("peak_games"), F.max("running_players").alias("peak_players"),
+        F.min_by("ts", F.struct(-F.col("running_games"), "ts")).alias("peak_ts"))
+    return peak.select(F.col("region")[0].alias("region_id"), "hour_start", "peak_games", "peak_players", "peak_ts")
+
+
+REGION_PEAK_LOAD_SQL = """
+WITH s AS (SELECT game_id, arg_min({'r': region_id, 'p': len(list_distinct(coalesce(player_ids, [])))}, (ts, event_id)) AS g, min(epoch_us(ts)) AS a
+           FROM server_events WHERE event_type = 'GameStarted' AND game_id IS NOT NULL GROUP BY game_id),
+f AS (SELECT game_id, min(epoch_us(ts)) AS b FROM server_events WHERE event_type = 'GameFinished' AND game_id IS NOT NULL GROUP BY game_id),
+g AS (SELECT g.r AS region_id, g.p AS players, a, b, unnest(range(a // 3600000000, (b - 1) // 3600000000 + 1)) AS h
+      FROM s JOIN f USING (game_id) WHERE a < b),
+m AS (SELECT DISTINCT region_id, h, greatest(a, h * 3600000000) AS t FROM g),
+l AS (SELECT m.region_id, m.h, m.t, count(*) AS games, sum(g.players) AS players
+      FROM m JOIN g ON m.region_id IS NOT DISTINCT FROM g.region_id AND m.h = g.h AND g.a <= m.t AND m.t < g.b GROUP BY ALL)
+SELECT region_id, make_timestamp(h * 3600000000) AS hour_start, max(games) AS peak_games, max(players)::BIGINT AS peak_players,
+       make_timestamp(arg_min(t, (-games, t))) AS peak_ts
+FROM l GROUP BY region_id, h
+"""

@@ -112,31 +112,44 @@ BROADCAST_ROWS = 1_000_000
 
 def hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, rows_per_bucket: int,
              max_buckets: int = MAX_BUCKETS) -> DataFrame | None:
-    """The keys holding more than ``rows_per_bucket`` rows, each with its own slice origin and width.
-
-    Returns ``None`` when no key is that large (the common case: every key
-    then fits one task).  Otherwise the table has one row per hot key, at most
-    ``n / rows_per_bucket`` rows; it is marked for broadcast when its counted
-    size is within ``BROADCAST_ROWS``.  One aggregate job measures the keys.
+    """The keys holding more than ``rows_per_bucket`` rows, each with the values that cut it into even slices.
+
+    The cuts are approximate quantiles of the key's own ``lead`` values, so a
+    few rows far from the others do not stretch its slices.  Returns ``None``
+    when no key is that large (the common case: every key then fits one task).
+    Otherwise the table has one row per hot key, at most ``n / rows_per_bucket``
+    rows; it is marked for broadcast when its counted size is within
+    ``BROADCAST_ROWS``.  One aggregate job measures the keys.
     """
-    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min(lead).alias("__lo"),
-                                  F.max(lead).alias("__hi"))
-    hot_count = stats.agg(F.count_if(F.col("__n") > rows_per_bucket).alias("h")).first()["h"]
-    if not hot_count:
+    stats = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = stats.where(F.col("__n") > rows_per_bucket)
+    found = hot.agg(F.count(F.lit(1)).alias("keys"), F.max("__n").alias("rows")).first()
+    if not found["keys"]:
         return None
-    slices = F.least(F.lit(max_buckets), F.ceil(F.col("__n") / F.lit(rows_per_bucket)))
-    hot = stats.where(F.col("__n") > rows_per_bucket).select(
-        *keys, "__lo", F.greatest(F.lit(1), F.ceil((F.col("__hi") - F.col("__lo") + 1) / slices)).cast("long")
-        .alias("__w"))
-    return F.broadcast(hot) if hot_count <= BROADCAST_ROWS else hot
+    most = min(max_buckets, math.ceil(found["rows"] / rows_per_bucket))
+    few = found["keys"] * most <= BROADCAST_ROWS
+    rows = df.join(F.broadcast(hot) if few else hot, on=list(keys))
+    # All keys share one list of quantiles; smaller ones keep every second, third ... of them.
+    step = F.greatest(F.lit(1), F.floor(F.lit(most) / F.ceil(F.first("__n") / F.lit(rows_per_bucket))))
+    quantiles = F.percentile_approx(lead, [i / most for i in range(1, most)] or [0.5], max(100, 4 * most))
+    cuts = rows.groupBy(*keys).agg(quantiles.alias("__all"), step.cast("int").alias("__step"))
+    cuts = cuts.select(*keys, F.array_sort(F.array_distinct(F.filter("__all", lambda _, i: (i + 1) % F.col("__step") == 0))).alias("__cuts"))
+    return F.broadcast(cuts) if few else cuts
+
+
+#: Cuts of a hot key that are searched together: first their heads, then one such run of cuts.
+_CUT_RUN = 64
 
 
 def bucket_hot_keys(df: DataFrame, keys: Sequence[str], lead: Column, hot: DataFrame) -> DataFrame:
-    """Add the bucket column (0 for ordinary keys, a time slice for hot keys) and the ``HOT`` flag."""
-    staged = df.join(hot, on=list(keys), how="left")
-    bucket = F.coalesce(F.floor((lead - F.col("__lo")) / F.col("__w")).cast("long"), F.lit(0).cast("long"))
-    staged = staged.withColumn(BUCKET, bucket).withColumn(HOT, F.col("__lo").isNotNull())
-    return staged.drop("__lo", "__w")
+    """Add the bucket column (0 for ordinary keys, a slice of about equal rows for hot keys) and the ``HOT`` flag."""
+    heads = F.filter("__cuts", lambda _, i: i % _CUT_RUN == 0)
+    staged = df.join(hot.withColumn("__heads", heads), on=list(keys), how="left").withColumn("__at", lead)
+    run = F.greatest(F.lit(0), F.size(F.filter("__heads", lambda c: c <= F.col("__at"))) - 1) * _CUT_RUN
+    within = F.size(F.filter(F.slice("__cuts", run + 1, F.lit(_CUT_RUN)), lambda c: c <= F.col("__at")))
+    bucket = F.when(F.col("__cuts").isNotNull() & F.col("__at").isNotNull(), run + within).otherwise(0).cast("long")
+    staged = staged.withColumn(BUCKET, bucket).withColumn(HOT, F.col("__cuts").isNotNull())
+    return staged.drop("__cuts", "__heads", "__at")
 
 
 def _within(df: DataFrame, keys: Sequence[str], order_cols: Sequence[Column], aggs: Sequence[Running]) -> DataFrame:

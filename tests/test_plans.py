@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamloom.jobs import carts as C
 from streamloom.jobs import games as G
@@ -92,3 +93,18 @@ def test_empty_inputs(spark):
 def test_history_windows_hash_on_key_and_bucket(spark, sf, job, extra):
     plan = plan_of(job(spark, sf))
     assert any("hashpartitioning(user_id#" in line and extra in line for line in plan.splitlines())
+
+
+def test_one_odd_time_leaves_slices_of_a_hot_key_even(spark):
+    from streamloom.plans import prefix
+
+    rows = spark.range(20_000).selectExpr("if(id % 4 = 0, 'a', if(id % 4 = 1, concat('k', id), 'b')) as k",
+                                          "if(id = 0, -1000000000000, id) as t", "id")
+    hot = prefix.hot_keys(rows, ["k"], F.col("t"), 100)
+    counts = {(r.k, r[1]): r["count"] for r in prefix.bucket_hot_keys(rows, ["k"], F.col("t"), hot)
+              .where(prefix.HOT).groupBy("k", prefix.BUCKET).count().collect()}
+    assert {k for k, _ in counts} == {"a", "b"} and len(counts) > 120
+    assert max(counts.values()) <= 250
+    got = prefix.running(rows, ["t", "id"], [prefix.Running("n", F.lit(1))], keys=["k"], rows_per_bucket=100)
+    want = prefix.running(rows, ["t", "id"], [prefix.Running("n", F.lit(1))], keys=["k"])
+    assert got.exceptAll(want).isEmpty() and got.count() == 20_000
