@@ -6,16 +6,10 @@ that two sets pick the same one with a probability equal to their weighted
 Jaccard similarity.  Samples are banded; texts that agree on a whole band are
 compared exactly.
 
-Each band's samples are extended step by step, so every band gives nested buckets
-of texts that are more and more alike.  In each bucket all texts are compared with
-one hub, the text with the smallest digest, never with each other: comparisons grow
-with the number of texts, not with the square of a group.  Texts that are alike
-share narrow buckets and so the same hubs, through which links join them into
-groups.  Two texts can be alike though neither is like their hub, so a second pass
-takes up each bucket whose texts are still in several groups.  Its texts are sent to one
-task, or to one for each pair of slices of a large bucket, which compares texts of
-different groups there and joins their groups at the first similar pair.  So the rows
-sent grow with the texts, not with their pairs.  Equal texts are one node from the start.
+The texts of each bucket are sent to one task, or to one for each pair of slices of a
+large bucket.  There a text is compared only with texts that are in other groups by then,
+and one similar pair joins two groups.  So the rows sent grow with the texts, not with
+their pairs, and no link between groups is lost.  Equal texts are one node from the start.
 """
 
 from __future__ import annotations
@@ -36,14 +30,10 @@ from streamloom.plans.components import connected_components
 SIMILARITY = 0.8
 #: 12 bands of 4 samples find a pair of similarity 0.8 with probability 0.998, one of 0.9 almost surely.
 BANDS, BAND_SAMPLES = 12, 4
-#: Samples that the nested buckets of a band agree on; further ones are those of the next bands.
-DEPTHS = (4, 8, 16)
-#: Samples that a text must share with a hub to be compared with it in the first pass; the second one asks for none.
-SHARED_SAMPLES = 29
-#: Bytes and number of the texts in a slice of a bucket in the second pass, on average.
+#: Bytes and number of the texts in a slice of a bucket, on average.
 SLICE_TEXT_BYTES, SLICE_TEXTS = 1 << 22, 2048
-#: Bytes of text pairs that are compared at once.
-COMPARED_BYTES = 1 << 24
+#: Bytes of the texts of whole blocks that are compared at once.
+COMPARED_BYTES = 1 << 22
 #: Document frequencies are kept per hash bucket; their share of all documents does not depend on corpus size.
 FREQUENCY_BUCKETS, BLOCK = 1 << 18, 1 << 12
 #: Weight that a shingle gains for each factor of ten by which it is rarer.
@@ -151,80 +141,22 @@ def _sampled(texts: DataFrame, weights) -> DataFrame:
     return texts.mapInArrow(rows, "digest binary, picks binary, bytes long")
 
 
-def _buckets(sampled: DataFrame, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
-    """One row per text, band and depth: (bucket, digest)."""
+def _buckets(sampled: DataFrame) -> DataFrame:
+    """One row per text and band: (bucket, digest, bytes)."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             if not n:
                 continue
-            picks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, -1).astype(_U)
-            out = []
-            for band in range(BANDS):
-                value = np.full(n, band, dtype=_U)
-                for k in range(max(depths)):
-                    value = mix(value * _U(0x9E3779B97F4A7C15) + picks[:, (band * BAND_SAMPLES + k) % picks.shape[1]])
-                    if k + 1 in depths:
-                        out.append(value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(out).view(np.int64)), batch.column(0).take(pa.array(np.tile(np.arange(n), len(out))))],
-                names=["bucket", "digest"])
-
-    return sampled.mapInArrow(rows, "bucket long, digest binary")
-
-
-def _similar(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """Those pairs (digest, hub) whose texts have a weighted Jaccard similarity of 0.8 or more."""
-    def alike(digest: pa.Array, hub: pa.Array, text: pa.Array, hub_text: pa.Array) -> np.ndarray:
-        number: dict[bytes, int] = {}
-        of = np.array([number.setdefault(x, len(number)) for x in [*digest.to_pylist(), *hub.to_pylist()]])
-        shingles = _Shingles(pa.concat_arrays([text, hub_text]).take(pa.array(np.unique(of, return_index=True)[1])), weights.value)
-        own, other = of[:len(digest)], of[len(digest):]
-        keep = np.zeros(len(own), dtype=bool)
-        order = np.argsort(other, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
-            keep[rows] = shingles.alike(other[rows[0]], own[rows])
-        return keep
+            picks = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(n, BANDS, BAND_SAMPLES).astype(_U)
+            value = np.tile(np.arange(BANDS, dtype=_U), (n, 1))
+            for k in range(BAND_SAMPLES):
+                value = mix(value * _U(0x9E3779B97F4A7C15) + picks[:, :, k])
+            of = pa.array(np.repeat(np.arange(n), BANDS))
+            yield pa.RecordBatch.from_arrays([pa.array(value.ravel().view(np.int64)), batch.column(0).take(of), batch.column(2).take(of)],
+                                             names=["bucket", "digest", "bytes"])
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            columns = [*batch.columns[:2], *(c.cast(pa.large_string()) for c in batch.columns[2:])]
-            read = np.cumsum(sum(pc.binary_length(c).to_numpy() for c in columns[2:])) // COMPARED_BYTES
-            cuts = [0, *(np.flatnonzero(np.diff(read)) + 1).tolist(), batch.num_rows]
-            mask = pa.array(np.concatenate([alike(*(c.slice(a, b - a) for c in columns)) for a, b in zip(cuts, cuts[1:])]))
-            yield pa.RecordBatch.from_arrays([columns[0].filter(mask), columns[1].filter(mask)], names=["src", "dst"])
-
-    hubs = texts.select(F.col("digest").alias("hub"), F.col("text").alias("hub_text"))
-    return (pairs.join(texts, "digest").join(hubs, "hub").select("digest", "hub", "text", "hub_text")
-            .mapInArrow(rows, "src binary, dst binary"))
-
-
-def _promising(pairs: DataFrame, sampled: DataFrame) -> DataFrame:
-    """Pairs that share enough samples to be worth an exact comparison."""
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in batch.columns[2:])
-                yield batch.select([0, 1]).filter(pa.array((a == b).sum(axis=1) >= SHARED_SAMPLES))
-
-    sampled = sampled.select("digest", "picks")
-    hubs = sampled.select(F.col("digest").alias("hub"), F.col("picks").alias("hub_picks"))
-    return (pairs.join(sampled, "digest").join(hubs, "hub").select("digest", "hub", "picks", "hub_picks")
-            .mapInArrow(rows, "digest binary, hub binary"))
-
-
-def _texts_of(digests: DataFrame, texts: DataFrame) -> DataFrame:
-    """One row (digest, text) for each of ``digests``."""
-    return stored(texts.join(digests.distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """Those pairs (digest, hub) that are similar, as links (src, dst)."""
-    pairs = stored(pairs.distinct(), "near_copy_pairs")
-    ends = pairs.select("digest").unionByName(pairs.select(F.col("hub").alias("digest")))
-    return stored(_similar(pairs, _texts_of(ends, texts), weights), "near_copy_links")
+    return sampled.select("digest", "picks", "bytes").mapInArrow(rows, "bucket long, digest binary, bytes long")
 
 
 class _Shingles:
@@ -253,26 +185,27 @@ class _Shingles:
 
 
 def _joining(blocks: DataFrame, weights) -> DataFrame:
-    """Links (src, dst) that join groups within blocks of texts; rows of a block come one after the other.
+    """Links (src, dst) that join all similar texts of each block of (block, side, digest, text).
 
-    Every text outside its bucket's largest group is compared with all texts that are in other groups by then.
+    Rows of a block come one after the other.  Texts of different sides are compared, or all if the side is 0.
     """
     def links(part: pa.RecordBatch) -> list[tuple[int, int]]:
-        block, side, outside = (part.column(i).to_numpy(zero_copy_only=False) for i in range(3))
-        group = np.unique(np.array(part.column(4).to_pylist(), dtype="S16"), return_inverse=True)[1]
-        shingles, found = _Shingles(part.column(5), weights.value), []
+        block, side = (part.column(i).to_numpy() for i in range(2))
+        shingles, found = _Shingles(part.column(3), weights.value), []
         cuts = np.flatnonzero(np.diff(block)) + 1
         for a, b in zip([0, *cuts], [*cuts, len(block)]):
-            own, total = group[a:b], shingles.total[a:b]
-            for one in np.flatnonzero(outside[a:b]):
-                near = ((own != own[one]) & ((side[a] == 0) | (side[a:b] != side[a + one]))
-                        & (total >= SIMILARITY * total[one] * (1 - 1e-6)) & (total[one] >= SIMILARITY * total * (1 - 1e-6)))
-                others = np.flatnonzero(near)
+            group, total = np.arange(b - a), shingles.total[a:b]
+            for one in range(b - a - 1):
+                own, least = slice(one + 1, None), SIMILARITY * (1 - 1e-6)
+                near = (group[own] != group[one]) & (total[own] >= least * total[one]) & (total[one] >= least * total[own])
+                if side[a]:
+                    near &= side[a:b][own] != side[a + one]
+                others = one + 1 + np.flatnonzero(near)
                 if len(others):
                     others = others[shingles.alike(a + one, a + others)]
-                    joined, first = np.unique(own[others], return_index=True)
+                    joined, first = np.unique(group[others], return_index=True)
                     found += [(a + other, a + one) for other in others[first]]
-                    own[np.isin(own, joined)] = own[one]
+                    group[np.isin(group, joined)] = group[one]
         return found
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,43 +215,34 @@ def _joining(blocks: DataFrame, weights) -> DataFrame:
         def made(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
             part = pa.concat_batches(parts)
             ends = zip(*links(part)) if part.num_rows else ()
-            src, dst = ([part.column(3).take(pa.array(x)) for x in ends] or [pa.array([], pa.binary())] * 2)
+            src, dst = ([part.column(2).take(pa.array(x)) for x in ends] or [pa.array([], pa.binary())] * 2)
             return pa.RecordBatch.from_arrays([src, dst], names=["src", "dst"])
 
         for batch in batches:
             block = batch.column(0).to_numpy()
             cuts = np.flatnonzero(np.diff(block)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(block)] if len(block) else []):
-                if size >= COMPARED_BYTES // 4 and waiting[-1].column(0)[-1].as_py() != block[a]:
+                if size >= COMPARED_BYTES and waiting[-1].column(0)[-1].as_py() != block[a]:
                     yield made(waiting)
                     waiting, size = [], 0
                 waiting.append(batch.slice(a, b - a))
-                size += pc.sum(pc.binary_length(waiting[-1].column(5))).as_py() or 0
+                size += pc.sum(pc.binary_length(waiting[-1].column(3))).as_py() or 0
         if waiting:
             yield made(waiting)
 
     return blocks.mapInArrow(rows, "src binary, dst binary")
 
 
-def _between_groups(buckets: DataFrame, links: DataFrame, sampled: DataFrame, texts: DataFrame, weights) -> DataFrame:
-    """Links (src, dst) between texts that share a bucket but that ``links`` leave in different groups."""
-    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(ends, links).withColumnRenamed("id", "digest")
-    members = stored(buckets.join(groups, "digest", "left").join(sampled.select("digest", "bytes"), "digest")
-                     .withColumn("component", F.coalesce("component", "digest")), "near_copy_members")
-    sizes = (members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).groupBy("bucket")
-             .agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
-             .where(F.col("n") > F.col("largest.n"))
-             .select("bucket", F.col("largest.component").alias("largest"),
-                     F.ceil(F.greatest(F.col("bytes") / SLICE_TEXT_BYTES, F.col("n") / SLICE_TEXTS)).alias("slices")))
+def _links_in_buckets(buckets: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """Links (src, dst) that put texts of one bucket into one group wherever similar texts lead from one to the other."""
+    slices = F.ceil(F.greatest(F.sum("bytes") / SLICE_TEXT_BYTES, F.count("*") / SLICE_TEXTS)).alias("slices")
+    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), slices).where("n > 1").select("bucket", "slices")
     own, other = F.pmod(F.xxhash64("digest"), "slices"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    placed = (members.join(sizes, "bucket").select("*", own.alias("own"), other.alias("other"))
-              .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
-                      F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
-                      (F.col("component") != F.col("largest")).alias("outside"), "digest", "component"))
-    placed = stored(placed, "near_copy_members")
-    needed = _texts_of(placed.select("digest"), texts)
-    blocks = placed.join(needed, "digest").select("block", "side", "outside", "digest", "component", "text")
+    placed = stored(buckets.join(shared, "bucket").select("*", own.alias("own"), other.alias("other"))
+                    .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("block"),
+                            F.signum(F.col("own") - F.col("other")).cast("int").alias("side"), "digest"), "near_copy_members")
+    needed = stored(texts.join(placed.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"]), "near_copy_texts")
+    blocks = placed.join(needed, "digest").select("block", "side", "digest", "text")
     return stored(_joining(blocks.repartition("block").sortWithinPartitions("block"), weights), "near_copy_links")
 
 
@@ -327,14 +251,7 @@ def _links(docs: DataFrame, text: str) -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(document_weights(docs, text))
     texts = docs.select(_digest(text).alias("digest"), F.col(text).cast("string").alias("text"))
     sampled = stored(_sampled(texts, weights).dropDuplicates(["digest"]), "near_copy_samples")
-    buckets = _buckets(sampled)
-    hubs = stored(buckets.groupBy("bucket").agg(F.min("digest").alias("hub"), F.count("*").alias("n"))
-                  .where("n > 1").select("bucket", "hub"), "near_copy_hubs")
-    shared = buckets.join(hubs, "bucket")
-    to_hubs = _verified(_promising(shared.where("digest != hub").select("digest", "hub").distinct(), sampled), texts, weights)
-    # Wider buckets hold all texts of the narrower ones.
-    wide = _buckets(sampled, DEPTHS[:1]).join(hubs, "bucket").select("bucket", "digest")
-    return to_hubs.unionByName(_between_groups(wide, to_hubs, sampled, texts, weights))
+    return _links_in_buckets(_buckets(sampled), texts, weights)
 
 
 def _groups(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -46,19 +46,16 @@ def weights(spark):
 
 @pytest.mark.parametrize("slice_texts", [2048, 9])
 def test_crowded_bucket_loses_no_link(spark, texts, weights, monkeypatch, slice_texts):
-    """All texts share one bucket and one pair is linked before; slices of a bucket change nothing."""
+    """All texts share one bucket; cutting it into slices changes nothing."""
     monkeypatch.setattr(near_copies, "SLICE_TEXTS", slice_texts)
     digest = {i.to_bytes(16, "big"): t for i, t in enumerate(texts, 1)}
     stored = spark.createDataFrame(list(digest.items()), "digest binary, text string")
-    sampled = spark.createDataFrame([(d, bytes(192), len(t)) for d, t in digest.items()], "digest binary, picks binary, bytes long")
-    buckets = spark.createDataFrame([(7, d) for d in digest] + [(8, next(iter(digest)))], "bucket long, digest binary")
-    first = [(list(digest)[1], list(digest)[0])]
-    found = near_copies._between_groups(buckets, spark.createDataFrame(first, "src binary, dst binary"), sampled, stored, weights)
-    links = {(bytes(a), bytes(b)) for a, b in found.collect()}
+    rows = [(7, d, len(t)) for d, t in digest.items()]
+    buckets = spark.createDataFrame(rows + [(8, *rows[0][1:])], "bucket long, digest binary, bytes long")
+    links = {(bytes(a), bytes(b)) for a, b in near_copies._links_in_buckets(buckets, stored, weights).collect()}
     assert all(similarity(digest[a], digest[b]) >= 0.8 for a, b in links)
     assert len(links) < len(texts) * math.ceil(len(texts) / slice_texts)
-    joined = links | set(first)
-    got = components(list(digest), lambda a, b: (a, b) in joined or (b, a) in joined)
+    got = components(list(digest), lambda a, b: (a, b) in links or (b, a) in links)
     assert got == components(list(digest), lambda a, b: similarity(digest[a], digest[b]) >= 0.8)
 
 
