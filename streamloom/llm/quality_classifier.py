@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from streamloom.llm.common import TextSlice, find_words, id_remainder, read_table, text_slices
+from streamloom.llm.common import TextSlice, find_words, id_remainder, read_table, stored, text_slices
 
 #: Hash buckets for words and for character runs.
 WORD_BITS, CHAR_BITS = 16, 17
@@ -127,7 +127,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "_key"))
     sample = [known.where(F.col("label") == v).orderBy(order, F.length("text")).limit(per_label).select("label", "text")
               for v in (0, 1)]
-    rows = _sparse(sample[0].unionByName(sample[1])).collect()
+    # Read part by part, so that the driver's JVM never holds all features at once.
+    features = stored(_sparse(sample[0].unionByName(sample[1]).repartition(16)), "quality_features")
+    rows = sorted(features.toLocalIterator(), key=tuple)
     rng = np.random.default_rng(seed)
     size = (1 << WORD_BITS) + (1 << CHAR_BITS)
     prior = np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
