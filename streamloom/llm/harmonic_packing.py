@@ -39,7 +39,8 @@ class WordCachingEncoder:
 
     Byte-level BPE never joins a character with a blank or line feed after it, so a
     text may be encoded in chunks of blanks plus the word behind them.  Texts with
-    any other white space are encoded whole.
+    any other white space or with one of the vocabulary's added tokens, which may take in
+    blanks around them, are encoded whole.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -49,9 +50,9 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
         self.chunks = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
-        self.other_space = re.compile(r"[^\S \n]").search
+        added = sorted(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.needs_whole = re.compile("|".join([r"[^\S \n]", *added])).search
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -61,7 +62,7 @@ class WordCachingEncoder:
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if self.other_space(t) else self.chunks(t) for t in texts]
+        split = [None if self.needs_whole(t) else self.chunks(t) for t in texts]
         new = list({c for chunks in split if chunks for c in chunks}.difference(self.known))
         fresh = dict(zip(new, self._encode(new)))
         self.known.update(fresh)
