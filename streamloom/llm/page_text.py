@@ -39,6 +39,16 @@ MARKS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor
 cookies consent gdpr notice notices alert sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments
 disqus replies footer masthead share sharing social related recommended newsletter subscribe subscription signup popup
 modal overlay widget pagination toolbar""".split())
+#: First words of a class such as ``has-sidebar``, which tells of the page around it and not of the element.
+ABOUT_PAGE = frozenset("has no with without hide show".split())
+#: Marks of elements that often hold articles of their own, none of which is the page's.
+OTHERS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion comment comments
+disqus replies related recommended""".split())
+#: Elements that end an open paragraph.
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details dialog dir div dl fieldset figcaption figure
+footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
+#: Elements that an unclosed list item or paragraph reaches through.
+LOOSE = INLINE | frozenset("address div p".split())
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
 _NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""")
@@ -53,6 +63,26 @@ class Line:
     text: str
     in_article: bool
     only_links: bool
+    wrapped: bool = False
+
+
+@dataclass
+class Element:
+    """An open element, with what it adds to the counts of open elements of each kind."""
+    tag: str
+    dropped: int
+    marked: int
+    articles: int
+    wrapped: int
+
+
+def _marks(value: str) -> set[str]:
+    """Words of a class or id that mark the element itself as no part of the article."""
+    found = MARKS.intersection(_WORD.findall(value))
+    if not found:
+        return found
+    names = [_WORD.findall(name) for name in value.split()]
+    return MARKS.intersection(w for words in names if words and not (len(words) > 1 and words[0] in ABOUT_PAGE) for w in words)
 
 
 def _tag_end(page: str, start: int) -> int:
@@ -62,10 +92,15 @@ def _tag_end(page: str, start: int) -> int:
 
 
 def page_lines(page: str) -> list[Line]:
-    """Text lines of a page in order, without those that markup rules out."""
+    """Text lines of a page in order, without those that markup rules out.
+
+    A marked class on an element around the page's only article, as on a layout with a
+    sidebar, says nothing about the article.  Such an article counts if no other one
+    has text and it is longer than all text outside.
+    """
     lines: list[Line] = []
-    stack: list[tuple[str, bool, bool]] = []
-    dropped = articles = links = 0
+    stack: list[Element] = []
+    dropped = marked = articles = wrapped = links = 0
     parts: list[str] = []
     linked = True
 
@@ -73,16 +108,38 @@ def page_lines(page: str) -> list[Line]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            lines.append(Line(text, articles > 0, linked))
+            lines.append(Line(text, articles > 0, linked, wrapped > 0))
         parts.clear()
         linked = True
 
     def text(raw: str) -> None:
         nonlocal linked
-        if raw and not dropped:
+        if raw and not dropped and not marked:
             parts.append(html.unescape(raw) if "&" in raw else raw)
             linked = linked and (links > 0 or not raw.strip())
 
+    def close(tag: str) -> None:
+        """Close the innermost element of this name and all inside it."""
+        nonlocal dropped, marked, articles, wrapped, links
+        while True:
+            top = stack.pop()
+            dropped -= top.dropped
+            marked -= top.marked
+            articles -= top.articles
+            wrapped -= top.wrapped
+            links -= top.tag == "a"
+            if top.tag == tag:
+                break
+
+    def close_unclosed(tag: str, through: frozenset[str]) -> None:
+        """Close an element that the page left open, if only elements of ``through`` are open inside it."""
+        for top in reversed(stack):
+            if top.tag == tag:
+                close(tag)
+                return
+            if top.tag not in through:
+                return
+
     at, n = 0, len(page)
     while at < n:
         start = page.find("<", at)
@@ -110,42 +167,49 @@ def page_lines(page: str) -> list[Line]:
         at = end + 1
         if tag not in INLINE:
             flush()
-        elif tag in ("br", "td", "th") and not dropped:
+        elif tag in ("br", "td", "th") and not dropped and not marked:
             parts.append(" ")
         if page[start + 1] == "/":
-            if any(s[0] == tag for s in stack):
-                while True:
-                    top, was_dropped, was_article = stack.pop()
-                    dropped -= was_dropped
-                    articles -= was_article
-                    links -= top == "a"
-                    if top == tag:
-                        break
+            if any(x.tag == tag for x in stack):
+                close(tag)
             continue
         if tag in RAW:
-            close = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
-            at = close.end() if close else n
+            closing = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
+            at = closing.end() if closing else n
             continue
+        if tag in ENDS_PARAGRAPH:
+            close_unclosed("p", INLINE)
+        elif tag == "li":
+            close_unclosed("li", LOOSE)
         if tag in VOID:
             continue
+        marks: set[str] = set()
         drop, article = tag in DROPPED or tag == "header" and not articles, tag in ("article", "main")
         if "=" in page[name.end():end]:
             for key, value in _ATTRIBUTE.findall(page, name.end(), end):
                 key, value = key.lower(), value.strip("\"'").lower()
                 if key in ("class", "id"):
-                    drop = drop or tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(_WORD.findall(value))
+                    if tag not in ("html", "body", "article", "main"):
+                        marks |= _marks(value)
                 elif key == "role":
                     drop, article = drop or value in ROLES, article or value in ("main", "article")
                 elif key == "itemprop":
                     article = article or value == "articlebody"
-        if tag in ("p", "li") and stack and stack[-1][0] == tag:
-            stack.pop()
-        stack.append((tag, drop, article))
-        dropped += drop
-        articles += article
+        drop = drop or not marks.isdisjoint(OTHERS)
+        # Inside an article the marks around it are lifted until it closes.
+        lifted = article and marked > 0 and not marks
+        element = Element(tag, int(drop), -marked if lifted else int(bool(marks)), int(article), int(lifted))
+        stack.append(element)
+        dropped += element.dropped
+        marked += element.marked
+        articles += element.articles
+        wrapped += element.wrapped
         links += tag == "a"
     flush()
-    return lines
+    inside, outside = [x for x in lines if x.wrapped], [x for x in lines if not x.wrapped]
+    if inside and not any(x.in_article for x in outside) and sum(len(x.text) for x in inside) > sum(len(x.text) for x in outside):
+        return lines
+    return outside
 
 
 def _lengths(a: list[int], where: dict[int, int], width: int, rows: list[int] | None = None) -> int:
@@ -254,7 +318,7 @@ def _shared_lines(parsed: DataFrame) -> DataFrame:
     order = ["site", "path", "page"]
     inside = stored(_with_neighbours(different.repartitionByRange(*order).sortWithinPartitions(*order), False), "page_lines")
     # Two pages of each partition at most, so they fit one task.
-    edges = inside.where("keys is not null").coalesce(1).sortWithinPartitions(*order)
+    edges = inside.where("keys is not null").repartition(1).sortWithinPartitions(*order)
     return (inside.select("site", "page", "shared").unionByName(_with_neighbours(edges, True).select("site", "page", "shared"))
             .groupBy("site", "page").agg(F.collect_list("shared").alias("shared")))
 

@@ -45,6 +45,20 @@ def test_page_text(spark):
     assert page_text.extract_main_text(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("body, want", [
+    ('<div class="layout has-sidebar"><article><p>one</p></article></div>', "one"),
+    ('<div class="sidebar-layout"><main><p>one</p><p class="share">send</p></main><div>tail</div></div>', "one"),
+    ('<article><ul><li class="share">send<li>one</ul><p>two</article>', "one\ntwo"),
+    ('<article><p class="notice"><b>old<div>one</div></article>', "one"),
+    ('<article>one</article><div class="sidebar"><article>another article, longer</article></div>', "one"),
+    ('<div>one</div><div class="comments"><article>a reader wrote this</article></div>', "one"),
+    ('<div>one long text</div><div class="sidebar"><article>teaser</article></div>', "one long text")])
+def test_marks_around_and_unclosed_marks_in_an_article(body, want):
+    lines = page_text.page_lines(f"<html><body>{body}</body></html>")
+    marked = any(x.in_article for x in lines)
+    assert "\n".join(x.text for x in lines if x.in_article or not marked) == want
+
+
 def _texts_of_plain_pages(spark, numbers):
     page = "<html><body><div>Site name</div><div>text {}</div></body></html>"
     pages = [(i, f"http://a.example/{i:05}", page.format(n)) for i, n in enumerate(numbers)]
@@ -142,6 +156,25 @@ def test_packing_round_trip(docs, empty):
     assert harmonic_packing.pack_documents(empty, path).count() == 0
 
 
+def test_packed_ids_are_the_tokenizers(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [BASE * 9, "ends<|endoftext|> in it", "<|endoftext|>", " \n two  blanks\tand a tab ", "<|endof text|>", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = defaultdict(list)
+    for r in harmonic_packing.pack_documents(df, path).collect():
+        pieces[r.doc_id].append((r.start, r.length, r.ids_crc32))
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        at = 0
+        for start, length, crc in sorted(pieces[i]):
+            assert start == at and crc == zlib.crc32(ids[start:start + length].tobytes())
+            at += length
+        assert at == len(ids)
+
+
 def test_near_copies(docs, empty):
     got = {(r.doc_id, r.group_id, r.group_rows) for r in near_copies.group_near_copies(docs).collect()}
     assert {(1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 5, 2), (6, 5, 2), (7, 7, 1), (None, None, 1)} <= got
