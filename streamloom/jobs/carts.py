@@ -20,6 +20,7 @@ from streamloom.operators import partitioning as P
 from streamloom.operators import projections as X
 from streamloom.operators import running as R
 from streamloom.operators.joins import as_of_rule_join, interval_join, window_join
+from streamloom.operators.overlap import most_alike
 from streamloom.operators.windows import count_trigger, count_where, windowed
 from streamloom.plans.prefix import Running, running
 from streamloom.plans.sessions import sessions
@@ -620,6 +621,11 @@ def known_user(user: str) -> Column:
     return F.nullif(plain, F.lit(""))
 
 
+def product_of(sku: str) -> Column:
+    """The product code of a sku, without the channel before its last underscore; null if nothing is left."""
+    return F.nullif(F.substring_index(sku, "_", -1), F.lit(""))
+
+
 def open_carts(spark: SparkSession, base_dir: str, **prefix_kw) -> DataFrame:
     """What every user's cart still holds after all adds and removes, and since when.
 
@@ -630,9 +636,8 @@ def open_carts(spark: SparkSession, base_dir: str, **prefix_kw) -> DataFrame:
     """
     signed = (F.when(F.col("event_type") == S.CART_ADD, F.col("quantity").cast("long"))
               .when(F.col("event_type") == S.CART_REMOVE, -F.col("quantity").cast("long")))
-    product = F.nullif(F.substring_index("sku", "_", -1), F.lit(""))
     events = (_carts(spark, base_dir).where("quantity > 0").dropDuplicates(["event_id"])
-              .select("event_id", "ts", known_user("user_id").alias("user_id"), product.alias("product"), signed.alias("change"))
+              .select("event_id", "ts", known_user("user_id").alias("user_id"), product_of("sku").alias("product"), signed.alias("change"))
               .where("user_id is not null and product is not null and change is not null"))
     order, keys = ["ts", "event_id"], ["user_id", "product"]
     summed = running(events, order, [Running("total", F.col("change"))], keys=keys, **prefix_kw)
@@ -661,3 +666,25 @@ SELECT user_id, product, arg_max(units, (ts, event_id))::BIGINT AS units, max(ts
        max(ts) AS last_ts
 FROM p GROUP BY user_id, product HAVING arg_max(units, (ts, event_id)) > 0
 """
+
+
+def also_added_products(spark: SparkSession, base_dir: str, **kw) -> DataFrame:
+    """For each product the ten products most alike by which users put them in a cart, for an "others also added" list."""
+    added = _carts(spark, base_dir).where(_is_add()).select(product_of("sku").alias("product"), known_user("user_id").alias("user_id"))
+    return most_alike(added, "product", "user_id", **kw).toDF("product", "rank", "other_product", "users_both", "similarity")
+
+
+ALSO_ADDED_PRODUCTS_SQL = """
+WITH e AS (
+  SELECT DISTINCT split_part(sku, '_', -1) AS product,
+         translate(trim(user_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS user_id
+  FROM cart_events WHERE event_type = 'AddToShoppingCartEvent'),
+u AS (SELECT * FROM e WHERE user_id <> '' AND product <> ''),
+n AS (SELECT product, count(*) AS users FROM u GROUP BY product),
+p AS (SELECT a.product, b.product AS other_product, count(*) AS users_both
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.product <> b.product GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT p.*, users_both / (x.users + y.users - users_both) AS similarity
+      FROM p JOIN n x ON x.product = p.product JOIN n y ON y.product = p.other_product),
+r AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY similarity DESC, other_product) AS rank FROM s)
+SELECT product, rank, other_product, users_both, similarity FROM r WHERE rank <= 10
+"""
