@@ -16,7 +16,9 @@ the remaining small pieces together.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -51,19 +53,24 @@ class WordCachingEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.chunks = re.compile(r"[ \n]*[^ \n]+|[ \n]+").findall
-        added = sorted(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
-        self.needs_whole = re.compile("|".join([r"[^\S \n]", *added])).search
+        self.other_space = re.compile(r"[^\S \n]").search
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
+        ids = [array("I", e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if sys.byteorder == "big":
+            for a in ids:
+                a.byteswap()
+        return [a.tobytes() for a in ids]
 
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _chunks(self, text: str) -> list[str] | None:
+        whole = self.other_space(text) or any(token in text for token in self.added)
+        return None if whole else self.chunks(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if self.needs_whole(t) else self.chunks(t) for t in texts]
-        new = list({c for chunks in split if chunks for c in chunks}.difference(self.known))
+        split = [self._chunks(t) for t in texts]
+        new = list(set().union(*filter(None, split)).difference(self.known))
         fresh = dict(zip(new, self._encode(new)))
         self.known.update(fresh)
         out = []
