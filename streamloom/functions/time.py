@@ -43,3 +43,8 @@ def from_epoch_millis(ms: Column | str) -> Column:
     """Timestamp from epoch milliseconds (``Instant.ofEpochMilli``)."""
     c = F.col(ms) if isinstance(ms, str) else ms
     return F.timestamp_millis(c)
+
+
+def utc_day_number(ts: Column | str) -> Column:
+    """Whole UTC days since 1970-01-01, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(F.col(ts) if isinstance(ts, str) else ts) / 86_400)

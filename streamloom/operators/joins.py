@@ -10,7 +10,7 @@ interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,3 +111,30 @@ def as_of_rule_join(events: DataFrame, rules: DataFrame, event_ts: str = "ts",
     in_last = F.unix_micros(staged[event_ts]) >= F.lit(last["__from_us"])
     return joined.select(*[staged[c] for c in events.columns], *[
         F.when(in_last, constant(c)).otherwise(bounded[c]).alias(c) for c in rule_cols])
+
+
+#: Widths of the time buckets of overlapping spans: an hour times 4 to the power of 0, 1, ... 10, the last over a century.
+_SPAN_LEVELS = 11
+
+
+def overlapping_pairs(spans: DataFrame, key: str, item: str, start: str, end: str) -> DataFrame:
+    """Pairs of different items of one ``key`` whose times ``[start, end)`` overlap, each pair once.
+
+    ``first`` started earlier, or at the same time with the smaller ``item``; both are structs of
+    the span's columns.  Spans must not be empty.  A span lies in the few buckets that are about as wide as itself,
+    and each other span looks up its own start there, so long and short spans
+    meet without comparing all spans of a key.
+    """
+    def bucket(micros: Column) -> Column:
+        return F.floor(micros / F.col("width"))
+
+    hour, begin, finish = F.lit(3_600_000_000), F.unix_micros(start), F.unix_micros(end)
+    level = F.least(F.lit(_SPAN_LEVELS - 1), F.greatest(F.lit(0), F.ceil(F.log(4.0, (finish - begin) / hour)).cast("int")))
+    sized = spans.where(F.col(key).isNotNull()).withColumn("width", (hour * F.pow(F.lit(4), level)).cast("long"))
+    widths = sized.agg(F.collect_set("width")).scalar()
+    whole = F.struct(*(c for c in spans.columns if c != key))
+    first = sized.select(key, "width", F.explode(F.sequence(bucket(begin), bucket(finish - 1))).alias("bucket"), whole.alias("first"))
+    second = (spans.where(F.col(key).isNotNull()).withColumn("widths", widths).withColumn("width", F.explode("widths"))
+              .select(key, "width", bucket(begin).alias("bucket"), whole.alias("second")))
+    order = F.struct(f"first.{start}", f"first.{item}") < F.struct(f"second.{start}", f"second.{item}")
+    return first.join(second, [key, "width", "bucket"]).where(order & (F.col(f"second.{start}") < F.col(f"first.{end}"))).select(key, "first", "second")
