@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,8 +167,7 @@ class ActiveHours:
         return [0] * 24
 
     def add(self, state: list[int], values: pd.Series) -> list[int]:
-        counts = values.value_counts()
-        return [n + int(counts.get(hour, 0)) for hour, n in enumerate(state)]
+        return self.merge(state, np.bincount(values, minlength=24).tolist())
 
     def merge(self, a: list[int], b: list[int]) -> list[int]:
         return [x + y for x, y in zip(a, b)]

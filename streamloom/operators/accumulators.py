@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched, groupby
 from typing import Any, Protocol
 
 import pandas as pd
@@ -63,15 +64,21 @@ def accumulate(df: DataFrame, key: str, value: str, accumulator: Accumulator, re
         if known:
             yield sent()
 
-    def merged(rows: pd.DataFrame) -> Any:
-        return reduce(accumulator.merge, map(pickle.loads, rows["state"]))
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[Any, int, Any]]:
+        """The states of one key and part stand next to each other, so only one merged state is held at a time."""
+        rows = (row for batch in batches for row in zip(batch["key"], batch["part"], batch["state"]))
+        for (k, part), run in groupby(rows, key=lambda row: row[:2]):
+            yield k, part, reduce(accumulator.merge, (pickle.loads(row[2]) for row in run))
 
-    def merge_some(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.head(1).assign(state=[pickle.dumps(merged(rows))])
+    def merge_some(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched(merged(batches), OPEN_KEYS):
+            yield pd.DataFrame([(k, part, pickle.dumps(state)) for k, part, state in some], columns=["key", "part", "state"])
 
-    def merge_all(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.head(1)[["key"]].assign(result=[accumulator.result(merged(rows))])
+    def merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched(merged(batch.assign(part=0) for batch in batches), OPEN_KEYS):
+            yield pd.DataFrame([(k, accumulator.result(state)) for k, _, state in some], columns=["key", "result"])
 
-    return (narrow.mapInPandas(fold, states).groupBy("key", "part").applyInPandas(merge_some, states)
-            .groupBy("key").applyInPandas(merge_all, f"key string, result {result_type}")
+    return (narrow.mapInPandas(fold, states)
+            .repartition("key", "part").sortWithinPartitions("key", "part").mapInPandas(merge_some, states)
+            .repartition("key").sortWithinPartitions("key").mapInPandas(merge_all, f"key string, result {result_type}")
             .select(F.col("key").cast(df.schema[key].dataType).alias(key), F.col("result").alias(name)))
