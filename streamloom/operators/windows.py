@@ -80,16 +80,21 @@ def count_trigger(df: DataFrame, ts: str, size: str, n: int, order: Sequence[str
 
 
 def global_count_window(df: DataFrame, n: int, order: Sequence[str], counts: Mapping[str, Column],
-                        **prefix_kw) -> DataFrame:
+                        before: Mapping[str, int] | None = None, **prefix_kw) -> DataFrame:
     """A never-purged global window firing every ``n`` rows in ``order``.
 
     Firing k covers rows ``1..k*n``; ``counts`` are running conditional counts
     (name -> predicate) over those rows.  A trailing remainder never fires.
+    ``before`` holds the number of ``events`` and the counts of rows that came before ``df``.
     """
+    before = before or {}
     aggs = [Running("__rn", F.lit(1).cast("long"))] + [
         Running(name, F.when(F.coalesce(p, F.lit(False)), 1).otherwise(0).cast("long"))
         for name, p in counts.items()]
     numbered = running(df, order, aggs, **prefix_kw)
+    for name, total in before.items():
+        name = "__rn" if name == "events" else name
+        numbered = numbered.withColumn(name, F.col(name) + F.lit(total))
     fired = numbered.where(F.col("__rn") % n == 0)
     return fired.select((F.col("__rn") / n).cast("long").alias("firing"),
                         F.col("__rn").alias("events"), *counts.keys(),

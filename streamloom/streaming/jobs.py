@@ -13,7 +13,7 @@ across micro-batches the order is the order of arrival.
 
 from __future__ import annotations
 
-from typing import Iterator, Sequence
+from typing import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamloom import schemas
-from streamloom.operators.windows import count_where
+from streamloom.operators.windows import count_where, global_count_window
 
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int = 1,
@@ -406,6 +406,34 @@ class RunningRatioHandler:
             staged.unpersist()
 
 
+class CountWindowHandler:
+    """Per micro-batch: the firings of a never-purged global window every ``n`` rows, with totals carried over.
+
+    The totals up to each micro-batch are stored under its id.  A repeated micro-batch starts from those
+    of the one before it, so its rows are not counted twice.  ``order`` is the order of arrival.
+    """
+
+    def __init__(self, out: str, n: int, order: Sequence[str], counts: Mapping[str, F.Column]):
+        self.out, self.n, self.order, self.counts = out, n, list(order), dict(counts)
+
+    def _totals_before(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
+        stored = _read_if_present(spark, f"{self.out}/totals") if batch_id else None
+        last = stored and stored.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).drop("batch_id").first()
+        return last.asDict() if last else dict.fromkeys(["events", *self.counts], 0)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._totals_before(batch.sparkSession, batch_id)
+        batch = batch.persist()
+        try:
+            fired = global_count_window(batch, self.n, self.order, self.counts, before)
+            fired.write.mode("overwrite").parquet(_batch_folder(self.out, batch_id))
+            totals = batch.agg(F.count("*").alias("events"), *(F.count_if(p).alias(name) for name, p in self.counts.items()))
+            (totals.select(*((F.col(name) + total).alias(name) for name, total in before.items()))
+             .write.mode("overwrite").parquet(f"{self.out}/totals/batch_id={batch_id:09d}"))
+        finally:
+            batch.unpersist()
+
+
 class BestWindowHandler:
     """Per micro-batch of a complete-mode window count: store the current best window."""
 

@@ -34,3 +34,16 @@ def start(writer: DataStreamWriter, every: str = "5 seconds") -> StreamingQuery:
     so a restart with the same checkpoint resumes from the last one.
     """
     return writer.trigger(processingTime=every).start()
+
+
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run ``writer`` until its source has nothing new, then stop it.
+
+    For sources that limit their own micro-batches, as user-defined ones do: an available-now trigger asks
+    them for an end only once.
+    """
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
