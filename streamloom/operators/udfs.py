@@ -69,7 +69,7 @@ def tenfold_frame(batch: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-@udtf(returnType=T.StructType([T.StructField("k", T.LongType()), T.StructField("remaining", T.LongType())]))
+@udtf(returnType=T.StructType([T.StructField("k", T.LongType()), T.StructField("remaining", T.LongType())]), useArrow=True)
 class RangeBelow:
     """Table function: for ``n`` emit ``k`` in ``1..n-1`` with ``remaining = n - 1 - k``."""
 

@@ -2,7 +2,7 @@
 
 A connection factory is called once per task with the partition number; the
 task sends its rows as UTF-8 lines over that one connection and closes it,
-also on failure.  Delivery is at least once: a retried task sends its
+saying whether all were sent.  Delivery is at least once: a retried task sends its
 partition again, so receivers that need exactly once deduplicate by
 (partition, line number), which every line can carry.
 """
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 class Connection(Protocol):
     def send(self, data: bytes) -> None: ...
 
-    def close(self) -> None: ...
+    def close(self, complete: bool) -> None:
+        """End the connection; ``complete`` says whether all of the partition's rows were sent."""
 
 
 class TcpConnection:
@@ -30,7 +31,7 @@ class TcpConnection:
     def send(self, data: bytes) -> None:
         self.sock.sendall(data)
 
-    def close(self) -> None:
+    def close(self, complete: bool) -> None:
         self.sock.close()
 
 
@@ -40,20 +41,28 @@ def tcp(host: str, port: int) -> Callable[[int], Connection]:
 
 
 class FileConnection:
-    """A connection that delivers to a file per partition (an endpoint that needs no network)."""
+    """A connection that delivers to a file per partition (an endpoint that needs no network).
+
+    The file gets its name once it is complete.  Until then readers skip it, so a failed attempt
+    adds no lines and a repeated one takes the place of the first.
+    """
 
     def __init__(self, folder: str, partition: int, attempt: int):
         from streamloom.sinks.fs import filesystem
 
-        fs, base = filesystem(folder)
-        fs.create_dir(base, recursive=True)
-        self.f = fs.open_output_stream(f"{base}/partition-{partition:05d}-{attempt}.txt")
+        self.fs, base = filesystem(folder)
+        self.fs.create_dir(base, recursive=True)
+        self.name = f"{base}/partition-{partition:05d}.txt"
+        self.unfinished = f"{base}/_partition-{partition:05d}-{attempt}.txt"
+        self.f = self.fs.open_output_stream(self.unfinished)
 
     def send(self, data: bytes) -> None:
         self.f.write(data)
 
-    def close(self) -> None:
+    def close(self, complete: bool) -> None:
         self.f.close()
+        if complete:
+            self.fs.move(self.unfinished, self.name)
 
 
 def files_in(folder: str) -> Callable[[int], Connection]:
@@ -77,6 +86,7 @@ def send_lines(df: DataFrame, connect: Callable[[int], Connection], column: str
 
         ctx = TaskContext.get()
         conn = connect(ctx.partitionId() if ctx else 0)
+        complete = False
         try:
             buf = bytearray()
             for row in rows:
@@ -86,7 +96,8 @@ def send_lines(df: DataFrame, connect: Callable[[int], Connection], column: str
                     buf.clear()
             if buf:
                 conn.send(bytes(buf))
+            complete = True
         finally:
-            conn.close()
+            conn.close(complete)
 
     df.select(column).foreachPartition(per_partition)

@@ -115,6 +115,16 @@ def test_line_socket_sink(spark, sf):
     assert got == want
 
 
+def test_failed_and_repeated_attempts_add_no_lines(spark, tmp_path):
+    from streamloom.sinks.socket import FileConnection
+
+    for attempt, (lines, complete) in enumerate([(b"a\n", False), (b"a\nb\n", True), (b"a\nb\n", True)]):
+        connection = FileConnection(str(tmp_path), 3, attempt)
+        connection.send(lines)
+        connection.close(complete)
+    assert rows_of(spark.read.text(str(tmp_path))) == Counter({("a",): 1, ("b",): 1})
+
+
 def test_repeated_tasks_and_loads_insert_once(spark):
     from streamloom.sinks import jdbc
 
