@@ -339,3 +339,22 @@ def test_lifecycle_teardown_on_failure(spark, tmp_path):
         map_with_lifecycle(df, fail, "n long", Marker).collect()
     names = os.listdir(tmp_path)
     assert sum(n.startswith("open-") for n in names) == sum(n.startswith("close-") for n in names) >= 1
+
+
+def test_long_histories_take_little_memory(spark):
+    # One user with 6,000 events an hour: results of an hour come to gigabytes, a single one to half a megabyte.
+    rows = spark.range(12_000).select(F.col("id").alias("event_id"), F.lit("u").alias("user_id"), F.repeat(F.lit("x"), 40).alias("sku"),
+                                      F.timestamp_millis(F.col("id") * 600).alias("ts"))
+    for out, longest in ((R.ttl_history(rows, "user_id", ["event_id", "sku"]), 6000),
+                         (R.running_history(rows, "user_id", ["event_id", "sku"], rows_per_bucket=5000), 12_000)):
+        first, last = F.col("history")[0]["event_id"], F.element_at("history", -1)["event_id"]
+        size = F.least(F.col("event_id") + 1, F.lit(longest))
+        right = (F.size("history") == size) & (F.col("history_size") == size) & (last == F.col("event_id")) & (first == last - size + 1)
+        assert out.where(right).count() == 12_000
+
+
+def test_hot_history_is_spread_over_tasks(spark):
+    rows = spark.range(4000).select(F.col("id").alias("event_id"), (F.col("id") % 2).cast("string").alias("user_id"), F.timestamp_seconds("id").alias("ts"))
+    out = R.running_history(rows, "user_id", ["event_id"], rows_per_bucket=500)
+    entries = [r.n for r in out.groupBy(F.spark_partition_id()).agg(F.sum(F.size("history")).alias("n")).collect()]
+    assert len(entries) > 3 and max(entries) < 0.5 * sum(entries)
