@@ -108,3 +108,17 @@ def test_one_odd_time_leaves_slices_of_a_hot_key_even(spark):
     got = prefix.running(rows, ["t", "id"], [prefix.Running("n", F.lit(1))], keys=["k"], rows_per_bucket=100)
     want = prefix.running(rows, ["t", "id"], [prefix.Running("n", F.lit(1))], keys=["k"])
     assert got.exceptAll(want).isEmpty() and got.count() == 20_000
+
+
+def test_interval_join_compares_rows_of_about_one_time(spark):
+    from pyspark.sql import functions as F
+
+    from streamloom.streaming.jobs import interval_join_stream
+
+    left = spark.range(600).select((F.col("id") % 2).alias("k"), F.timestamp_seconds(F.col("id") * 7).alias("lt"))
+    right = spark.range(600).select((F.col("id") % 2).alias("k"), F.timestamp_seconds(F.col("id") * 6 - 60).alias("rt"))
+    joined = interval_join_stream(left, right, "k", "lt", "rt", "2 minutes", "0 seconds")
+    want = sum(a % 2 == b % 2 and abs(7 * a - 6 * b + 60) < 120 for a in range(600) for b in range(600))
+    assert joined.count() == want
+    # Time is among the keys of the join, so a busy key is cut.
+    assert "__slice" in joined._jdf.queryExecution().sparkPlan().toString()
