@@ -28,3 +28,18 @@ def test_removes_of_more_than_there_is_are_forgotten(spark, tmp_path):
      .write.parquet(f"{tmp_path}/cart_events.parquet"))
     got = carts.open_carts(spark, str(tmp_path)).selectExpr("user_id", "product", "units", "unix_seconds(since_ts)", "unix_seconds(last_ts)")
     assert [tuple(r) for r in got.collect()] == [("a", "x", 2, 3, 5)]
+
+
+def test_expiring_history_over_batches(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from streamloom.streaming.jobs import ExpiringHistoryHandler
+
+    handler = ExpiringHistoryHandler(str(tmp_path), "user", ["at", "id"], ["id"])
+    batches = [[(1, "a", 0), (2, "a", 30), (3, None, 31)], [(4, "a", 65), (5, "b", 66)], [(6, "a", 60), (7, "a", 94)]]
+    for number in (0, 1, 1, 2):  # The second one is repeated.
+        rows = spark.createDataFrame(batches[number], "id long, user string, minute long")
+        handler(rows.select("id", "user", F.timestamp_seconds(F.col("minute") * 60).alias("at")), number)
+    got = {r.id: [e.id for e in r.history] for r in spark.read.parquet(f"{tmp_path}/batches").collect()}
+    assert got == {1: [1], 2: [1, 2], 4: [2, 4], 5: [5], 6: [2, 6], 7: [6, 4, 7]}
+    assert {r.id for r in spark.read.parquet(f"{tmp_path}/kept/batch_id=000000002").collect()} == {2, 4, 5, 6, 7}
