@@ -44,7 +44,7 @@ def test_no_rows(spark):
 def test_tasks_grow_with_the_pairs_formed(spark, monkeypatch):
     monkeypatch.setattr("streamloom.operators.overlap.PAIRS_PER_TASK", 10, raising=False)
     held = [(f"i{i:02}", f"m{m:02}") for m in range(12) for i in range(20)]
-    alike = most_alike(spark.createDataFrame(held, "item string, member string"), "item", "member")
+    alike = most_alike(spark.createDataFrame(held, "item string, member string"), "item", "member", many=5)
     # Ten of the twelve members form no pairs, the others 190 each.
     plan = alike._jdf.queryExecution().executedPlan().toString()
     assert plan.count(", 38), REPARTITION_BY_NUM") >= 3
