@@ -358,3 +358,11 @@ def test_hot_history_is_spread_over_tasks(spark):
     out = R.running_history(rows, "user_id", ["event_id"], rows_per_bucket=500)
     entries = [r.n for r in out.groupBy(F.spark_partition_id()).agg(F.sum(F.size("history")).alias("n")).collect()]
     assert len(entries) > 3 and max(entries) < 0.5 * sum(entries)
+
+
+def test_one_long_history_is_spread_evenly(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("event_id"), F.lit("u").alias("user_id"), F.timestamp_seconds("id").alias("ts"))
+    out = R.running_history(rows, "user_id", ["event_id"])
+    entries = [r.n for r in out.groupBy(F.spark_partition_id()).agg(F.sum("history_size").alias("n")).collect()]
+    assert sum(entries) == 20_000 * 20_001 // 2
+    assert len(entries) == 8 and max(entries) < 1.1 * min(entries)
